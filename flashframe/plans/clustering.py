@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from flashframe.functions.timecols import MICROS_PER_HOUR, day_label, utc_date,
 from flashframe.operators import kmeans as KM
 from flashframe.operators import series as S
 from flashframe.operators.silhouette import euclidean_silhouette
-from flashframe.scratch import scratch_path
+from flashframe.scratch import cut_lineage, scratch_path
 from flashframe.sources.tables import read_table
 
 PIPELINE_K = 12
@@ -215,3 +216,52 @@ def pick_best_k(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ok.groupBy(*by).agg(F.min_by(F.struct("k", "silhouette_coefficient"), order).alias("b")).select(
         *by, "b.k", "b.silhouette_coefficient"
     )
+
+
+# --- scoring a given labelling ---------------------------------------------------------------
+
+
+def _dense_labels(labelled: DataFrame, label: str) -> tuple[DataFrame, list, dict]:
+    """Labels renumbered 0..C-1 (ascending); the distinct labels are few, so they are collected."""
+    sizes_rows = labelled.groupBy(label).count().orderBy(label).collect()
+    values = [r[label] for r in sizes_rows]
+    mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]) if values else None
+    dense = labelled.withColumn("_dense", mapping[F.col(label)] if mapping is not None else F.lit(0))
+    return dense, values, {i: r["count"] for i, r in enumerate(sizes_rows)}
+
+
+def labelled_silhouette(labelled: DataFrame, label: str = "cluster", sample_size: int | None = None) -> DataFrame:
+    """Exact (or, with ``sample_size``, sampled) Euclidean silhouette of a labelling of ``pid, lon, lat``.
+
+    Returns ``silhouette, scored, points, clusters``; fewer than two clusters is an error.
+    """
+    dense, values, sizes = _dense_labels(labelled.where(F.col(label).isNotNull()), label)
+    if len(values) < 2:
+        from flashframe.operators.silhouette import DegenerateLabellingError
+
+        raise DegenerateLabellingError("a silhouette needs at least two clusters")
+    parts = max(labelled.sparkSession.sparkContext.defaultParallelism, 1)
+    prepared = cut_lineage(
+        dense.select(
+            F.lit(0).cast("long").alias("gid"),
+            F.col("pid").cast("long").alias("pid"),
+            F.col("lon").cast("double").alias("x"),
+            F.col("lat").cast("double").alias("y"),
+            F.array(F.col("_dense").cast("int")).alias("labels"),
+        ).repartition(parts, "pid")
+    )
+    size_arr = np.array([sizes[i] for i in range(len(values))])
+    scores = euclidean_silhouette(prepared, {0: [len(values)]}, {(0, 0): size_arr}, sample_size=sample_size)
+    return scores.select("silhouette", "scored", "points", "clusters")
+
+
+def labelled_squared_silhouette(labelled: DataFrame, label: str = "cluster") -> DataFrame:
+    """Mean silhouette with squared distances of a labelling of ``lon, lat``: ``silhouette, points, clusters``."""
+    from flashframe.operators.silhouette import DegenerateLabellingError, squared_silhouette
+
+    lab = labelled.where(F.col(label).isNotNull()).select(F.lit(0).alias("gid"), F.col(label).alias("cluster"), "lon", "lat")
+    out = squared_silhouette(lab, "gid", "cluster", "lon", "lat")
+    first = out.select("clusters").collect()
+    if not first or first[0]["clusters"] < 2:
+        raise DegenerateLabellingError("a silhouette needs at least two clusters")
+    return out.select("silhouette", F.col("points").cast("long").alias("points"), "clusters")
