@@ -107,3 +107,44 @@ def append_table(df: DataFrame, path: str) -> str:
     mode = "append" if exists else "errorifexists"
     df.write.mode(mode).parquet(path)
     return "append" if exists else "create"
+
+
+def value_text(v) -> F.Column:
+    """CSV text of a double: empty for null and NaN, else Spark's round-trip decimal text."""
+    c = F.col(v) if isinstance(v, str) else v
+    return F.when(c.isNull() | F.isnan(c), F.lit("")).otherwise(c.cast("string"))
+
+
+def csv_line(ts, value) -> F.Column:
+    """``<UTC time with microseconds>,<value>``, each field empty when missing."""
+    return F.concat(F.coalesce(utc_time_text(ts), F.lit("")), F.lit(","), value_text(value))
+
+
+def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tuple[str, ...] = ()) -> None:
+    """Writes one headed CSV text per file under ``folder/file_name=<name>/``, replacing earlier output.
+
+    ``rows`` has ``file_name, order, ts_date, value``; ``files`` has ``file_name, header`` and
+    may name files without rows, which get the header alone. Lines are assembled per file
+    (a file is one granule, so its lines are bounded) in ``order``.
+    """
+    for w in watched:
+        if _inside(folder, w) or _inside(w, folder):
+            raise ValueError(f"{folder} overlaps the watched folder {w}")
+    lines = rows.select("file_name", "order", csv_line("ts_date", "value").alias("line"))
+    body = lines.groupBy("file_name").agg(
+        F.array_sort(F.collect_list(F.struct("order", "line"))).alias("ls")
+    )
+    content = files.join(body, "file_name", "left").select(
+        "file_name",
+        F.concat_ws(
+            "\n", F.concat(F.array("header"), F.coalesce(F.transform("ls", lambda s: s["line"]), F.array().cast("array<string>")))
+        ).alias("value"),
+    )
+    content.repartition("file_name").write.mode("overwrite").partitionBy("file_name").option("lineSep", "\n").text(folder)
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole files written by :func:`write_csv_files`: ``file_name, content``."""
+    return spark.read.text(folder, wholetext=True).select(
+        "file_name", F.col("value").alias("content")
+    )

@@ -20,9 +20,8 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -
     ``staged_at`` is the file's modification time. Only ``file_name`` and the text are read.
     """
     return (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", glob)
-        .text(folder)
+        spark.read.option("pathGlobFilter", glob)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("staged_at"),
