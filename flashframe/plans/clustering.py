@@ -265,3 +265,23 @@ def labelled_squared_silhouette(labelled: DataFrame, label: str = "cluster") ->
     if not first or first[0]["clusters"] < 2:
         raise DegenerateLabellingError("a silhouette needs at least two clusters")
     return out.select("silhouette", F.col("points").cast("long").alias("points"), "clusters")
+
+
+# --- the clustering job -----------------------------------------------------------------------
+
+
+def cluster_job(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Cleans the stored coordinates, fits 12 clusters, appends the labelled points to
+    ``cluster_analysis``, writes the silhouette curve for k = 2..23 and the best k, and returns
+    the labelled points ``lon, lat, cluster``. :func:`elbow_curve` gives the SSE curve on demand.
+    """
+    from flashframe.sinks import files as SK
+
+    workspace = workspace or scratch_path(spark, "clustering")
+    res = fit_points(model_points(spark, tables_dir), PIPELINE_K)
+    labelled = res.labels().select(F.col("x").alias("lon"), F.col("y").alias("lat"), "cluster")
+    SK.append_table(labelled, f"{workspace}/cluster_analysis")
+    sweep = silhouette_sweep(res.points, SWEEP_KS)
+    sweep.curve.select("k", "silhouette_coefficient").write.mode("overwrite").parquet(f"{workspace}/silhouette_curve")
+    pick_best_k(spark.read.parquet(f"{workspace}/silhouette_curve")).write.mode("overwrite").parquet(f"{workspace}/best_k")
+    return spark.read.parquet(f"{workspace}/cluster_analysis")

@@ -210,3 +210,91 @@ WITH known AS (
   UNION SELECT regexp_replace(source_file, '\.(ene|lat|lon)\.csv$', '') FROM flash_energy)
 SELECT source_file FROM granule_payloads WHERE regexp_replace(source_file, '\.nc$', '') NOT IN (SELECT g FROM known)
 """
+
+
+def _decoded_sql(where: str = "TRUE") -> str:
+    """DuckDB SQL for one row per flash of every consistent granule, fully decoded."""
+    return rf"""
+WITH g AS (
+  SELECT *, regexp_extract(time_units, '^\s*([a-zA-Z]+)\s+since\s+(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})(\.\d+)?\s*$',
+                           ['u', 'clock', 'frac']) AS m
+  FROM granule_payloads
+  WHERE time_raw IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND energy_raw IS NOT NULL
+    AND len(lat) = len(time_raw) AND len(lon) = len(time_raw) AND len(energy_raw) = len(time_raw) AND ({where})),
+e AS (
+  SELECT source_file, fill_value, packed_unsigned, time_scale, time_add_offset, energy_scale, energy_add_offset,
+         try_cast(m.clock || coalesce(substr(m.frac, 1, 7), '') AS TIMESTAMP) AS epoch,
+         CASE lower(m.u) WHEN 'microseconds' THEN 1 WHEN 'milliseconds' THEN 1000 WHEN 'seconds' THEN 1000000
+              WHEN 'minutes' THEN 60000000 WHEN 'hours' THEN 3600000000 WHEN 'days' THEN 86400000000 END AS unit_us,
+         generate_subscripts(time_raw, 1) - 1 AS flash_idx,
+         unnest(time_raw) AS t_raw, unnest(lat) AS lat, unnest(lon) AS lon, unnest(energy_raw) AS e_raw
+  FROM g),
+u AS (
+  SELECT *, CASE WHEN t_raw = fill_value THEN NULL WHEN t_raw < 0 AND packed_unsigned THEN t_raw + 65536 ELSE t_raw END AS tr,
+            CASE WHEN e_raw = fill_value THEN NULL WHEN e_raw < 0 AND packed_unsigned THEN e_raw + 65536 ELSE e_raw END AS er
+  FROM e)
+SELECT source_file, flash_idx,
+       timezone('UTC', epoch + to_microseconds(CAST(round((tr * time_scale + time_add_offset) * unit_us) AS BIGINT))) AS ts_date,
+       CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat, er * energy_scale + energy_add_offset AS energy
+FROM u
+"""
+
+
+FLASHES_SQL = _decoded_sql()
+
+FLASH_SERIES_SQL = f"""
+WITH f AS ({FLASHES_SQL})
+SELECT 'ene' AS series, source_file, flash_idx, ts_date, energy AS value FROM f
+UNION ALL SELECT 'lat', source_file, flash_idx, ts_date, lat FROM f
+UNION ALL SELECT 'lon', source_file, flash_idx, ts_date, lon FROM f
+"""
+
+FLASH_TIMES_SQL = rf"""
+WITH g AS (
+  SELECT *, regexp_extract(time_units, '^\s*([a-zA-Z]+)\s+since\s+(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})(\.\d+)?\s*$',
+                           ['u', 'clock', 'frac']) AS m
+  FROM granule_payloads WHERE time_raw IS NOT NULL),
+e AS (
+  SELECT source_file, fill_value, packed_unsigned, time_scale, time_add_offset,
+         try_cast(m.clock || coalesce(substr(m.frac, 1, 7), '') AS TIMESTAMP) AS epoch,
+         CASE lower(m.u) WHEN 'microseconds' THEN 1 WHEN 'milliseconds' THEN 1000 WHEN 'seconds' THEN 1000000
+              WHEN 'minutes' THEN 60000000 WHEN 'hours' THEN 3600000000 WHEN 'days' THEN 86400000000 END AS unit_us,
+         generate_subscripts(time_raw, 1) - 1 AS flash_idx, unnest(time_raw) AS t_raw
+  FROM g),
+u AS (SELECT *, CASE WHEN t_raw = fill_value THEN NULL WHEN t_raw < 0 AND packed_unsigned THEN t_raw + 65536 ELSE t_raw END AS tr FROM e)
+SELECT source_file, flash_idx,
+       timezone('UTC', epoch + to_microseconds(CAST(round((tr * time_scale + time_add_offset) * unit_us) AS BIGINT))) AS ts_date
+FROM u
+"""
+
+CONVERTED_SERIES_SQL = rf"""
+SELECT regexp_replace(source_file, '\.nc$', '') || '.' || series || '.csv' AS file_name, flash_idx, ts_date, value
+FROM ({FLASH_SERIES_SQL}) s
+"""
+
+STORM_PREFIX = "LMX-L2-FLSH/2024/161/21/"
+
+ETL_STORM_HOUR_SQL = rf"""
+WITH f AS ({_decoded_sql(f"source_file IN (SELECT regexp_extract(object_key, '([^/]*)$', 1) FROM granule_objects WHERE object_key LIKE '{STORM_PREFIX}%.nc')")})
+SELECT a.ts_date AS timestamp, a.lon, b.lat, TIMESTAMPTZ '2024-06-09 21:00:00+00' AS granule_hour
+FROM f a JOIN f b ON a.ts_date = b.ts_date
+"""
+
+BACKFILL_SPAN_SQL = rf"""
+WITH grid AS (SELECT h, '{DEFAULT_PRODUCT}/' || strftime(h, '%Y/%j/%H/') AS prefix
+              FROM range(TIMESTAMP '{SPAN_START} 00:00:00', TIMESTAMP '{SPAN_END} 23:00:00' + INTERVAL 1 HOUR, INTERVAL 1 HOUR) t(h)),
+     o AS (SELECT regexp_extract(object_key, '^([^/]*/[^/]*/[^/]*/[^/]*/)', 1) AS prefix,
+                  regexp_extract(object_key, '([^/]*)$', 1) AS file_name FROM granule_objects WHERE object_key LIKE '%.nc'),
+     p AS (SELECT source_file,
+                  time_raw IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND energy_raw IS NOT NULL
+                  AND len(lat) = len(time_raw) AND len(lon) = len(time_raw) AND len(energy_raw) = len(time_raw) AS ok,
+                  len(time_raw) AS n FROM granule_payloads),
+     c AS (SELECT o.prefix, count(*) AS objects, count(p.source_file) AS fetched,
+                  coalesce(sum(CASE WHEN p.ok THEN p.n END), 0) AS flashes,
+                  coalesce(bool_or(p.source_file IS NOT NULL AND NOT p.ok), FALSE) AS bad
+           FROM o LEFT JOIN p ON p.source_file = o.file_name GROUP BY o.prefix)
+SELECT timezone('UTC', grid.h) AS hour_start, grid.prefix, coalesce(objects, 0) AS objects, coalesce(fetched, 0) AS fetched,
+       coalesce(flashes, 0) AS flashes,
+       CASE WHEN coalesce(bad, FALSE) THEN 'failed' WHEN coalesce(objects, 0) = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM grid LEFT JOIN c ON grid.prefix = c.prefix
+"""
