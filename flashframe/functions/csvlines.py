@@ -47,15 +47,22 @@ def is_blank(line) -> Column:
     return _col(line) == ""
 
 
+# A whole data line: optional clock time, one comma, optional decimal number.
+LINE_PATTERN = (
+    r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?,"
+    r"([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?$"
+)
+
+
 def is_valid_data_line(line) -> Column:
-    """Exactly two fields; time empty or a valid clock time; value empty or a decimal number."""
+    """Exactly two fields; time empty or a valid clock time; value empty or a decimal number.
+
+    One regular expression checks the shape of the whole line; only a non-empty time is then
+    checked for being a real date and clock time.
+    """
     ln = _col(line)
     t = time_field(ln)
-    v = value_field(ln)
-    two_fields = F.size(F.split(ln, ",", -1)) == 2
-    time_ok = (t == "") | (t.rlike(TIME_TEXT_PATTERN) & parse_utc_time(t).isNotNull())
-    value_ok = (v == "") | v.rlike(NUMBER_PATTERN)
-    return two_fields & time_ok & value_ok
+    return ln.rlike(LINE_PATTERN) & ((t == "") | parse_utc_time(t).isNotNull())
 
 
 def line_time(line) -> Column:

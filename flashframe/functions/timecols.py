@@ -87,15 +87,16 @@ def utc_literal(value: dt.datetime | dt.date | str) -> Column:
 def parse_utc_time(text) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` as a UTC instant; null unless the text is valid.
 
-    Built from the date and clock fields, so no session zone or lenient cast is involved.
+    One regular expression checks the shape; the fields are then fixed-width substrings, so
+    no session zone, lenient cast or further pattern matching is involved.
     """
     t = _col(text)
-    day = F.try_to_date(F.regexp_extract(t, TIME_TEXT_PATTERN, 1), "yyyy-MM-dd")
-    hh = F.regexp_extract(t, TIME_TEXT_PATTERN, 2).cast("long")
-    mi = F.regexp_extract(t, TIME_TEXT_PATTERN, 3).cast("long")
-    ss = F.regexp_extract(t, TIME_TEXT_PATTERN, 4).cast("long")
-    frac = F.regexp_extract(t, TIME_TEXT_PATTERN, 5)
-    frac_us = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 2, 6), 6, "0").cast("long"))
+    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    hh = F.substring(t, 12, 2).cast("long")
+    mi = F.substring(t, 15, 2).cast("long")
+    ss = F.substring(t, 18, 2).cast("long")
+    frac = F.substring(t, 21, 6)
+    frac_us = F.when(F.length(t) <= 19, F.lit(0).cast("long")).otherwise(F.rpad(frac, 6, "0").cast("long"))
     ok = t.rlike(TIME_TEXT_PATTERN) & day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
     micros = (
         F.unix_date(day).cast("long") * MICROS_PER_DAY

@@ -257,14 +257,17 @@ def labelled_silhouette(labelled: DataFrame, label: str = "cluster", sample_size
 
 def labelled_squared_silhouette(labelled: DataFrame, label: str = "cluster") -> DataFrame:
     """Mean silhouette with squared distances of a labelling of ``lon, lat``: ``silhouette, points, clusters``."""
-    from flashframe.operators.silhouette import DegenerateLabellingError, squared_silhouette
+    from flashframe.operators.silhouette import squared_silhouette
 
     lab = labelled.where(F.col(label).isNotNull()).select(F.lit(0).alias("gid"), F.col(label).alias("cluster"), "lon", "lat")
     out = squared_silhouette(lab, "gid", "cluster", "lon", "lat")
-    first = out.select("clusters").collect()
-    if not first or first[0]["clusters"] < 2:
-        raise DegenerateLabellingError("a silhouette needs at least two clusters")
-    return out.select("silhouette", F.col("points").cast("long").alias("points"), "clusters")
+    # Fails inside the plan, so the scores are computed in one pass.
+    checked = F.when(F.col("clusters") < 2, F.raise_error(F.lit("a silhouette needs at least two clusters")))
+    return out.select(
+        F.coalesce(checked.cast("double"), F.col("silhouette")).alias("silhouette"),
+        F.col("points").cast("long").alias("points"),
+        "clusters",
+    )
 
 
 # --- the clustering job -----------------------------------------------------------------------

@@ -15,7 +15,7 @@ from flashframe.functions.names import (
     key_folder,
     series_file_name,
 )
-from flashframe.functions.packed import offset_to_time, unpack, unsigned_raw
+from flashframe.functions.packed import unit_micros, units_epoch, unpack, unsigned_raw
 from flashframe.functions.timecols import DEFAULT_PRODUCT
 from flashframe.sources import granules as G
 from flashframe.sources.tables import read_table
@@ -99,9 +99,16 @@ def decoded_granules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flash_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flash time of every element of the packed time arrays."""
     p = read_table(spark, tables_dir, "granule_payloads").where(F.col("time_raw").isNotNull())
+    # Units are parsed once per granule, before the arrays are exploded.
+    p = p.select(
+        "*",
+        F.unix_micros(units_epoch(F.col("time_units"))).alias("_epoch_us"),
+        unit_micros(F.col("time_units")).cast("double").alias("_unit_us"),
+    )
     e = G.element_rows(p, "time_raw")
     off = unpack(F.col("raw"), F.col("fill_value"), F.col("packed_unsigned"), F.col("time_scale"), F.col("time_add_offset"))
-    return e.select("source_file", "flash_idx", offset_to_time(off, F.col("time_units")).alias("ts_date"))
+    ts = F.timestamp_micros(F.col("_epoch_us") + F.round(off * F.col("_unit_us"), 0).cast("long"))
+    return e.select("source_file", "flash_idx", ts.alias("ts_date"))
 
 
 def flash_energies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashframe.functions.names import granule_of_nc, is_netcdf, key_file_name, series_file_name
-from flashframe.functions.packed import offset_to_time, unpack
+from flashframe.functions.packed import unpack
 from flashframe.functions.timecols import DEFAULT_PRODUCT, hour_prefix, utc_literal
 
 PREFIX_PATTERN = r"^([^/]*/[^/]*/[^/]*/[^/]*/)"
@@ -179,10 +179,17 @@ def flatten(payloads: DataFrame) -> DataFrame:
     ``source_file, flash_idx, ts_date, lon, lat, energy``; inconsistent or unreadable granules
     give no rows. Parallel arrays are zipped by position in the JVM.
     """
-    good = payloads.where(arrays_ok())
+    from flashframe.functions.packed import units_epoch, unit_micros
+
+    good = payloads.where(arrays_ok()).select(
+        "*",
+        F.unix_micros(units_epoch(F.col("time_units"))).alias("_epoch_us"),
+        unit_micros(F.col("time_units")).cast("double").alias("_unit_us"),
+    )
     z = good.select(
         "source_file",
-        "time_units",
+        "_epoch_us",
+        "_unit_us",
         "time_scale",
         "time_add_offset",
         "energy_scale",
@@ -193,10 +200,12 @@ def flatten(payloads: DataFrame) -> DataFrame:
     )
     fill, uns = F.col("fill_value"), F.col("packed_unsigned")
     offset = unpack(F.col("z.time_raw"), fill, uns, F.col("time_scale"), F.col("time_add_offset"))
+    # The time units are parsed once per granule above, not once per flash.
+    ts = F.timestamp_micros(F.col("_epoch_us") + F.round(offset * F.col("_unit_us"), 0).cast("long"))
     return z.select(
         "source_file",
         F.col("flash_idx").cast("long").alias("flash_idx"),
-        offset_to_time(offset, F.col("time_units")).alias("ts_date"),
+        ts.alias("ts_date"),
         F.col("z.lon").cast("double").alias("lon"),
         F.col("z.lat").cast("double").alias("lat"),
         unpack(F.col("z.energy_raw"), fill, uns, F.col("energy_scale"), F.col("energy_add_offset")).alias("energy"),

@@ -133,22 +133,37 @@ def file_checks(staged: DataFrame) -> DataFrame:
     quarantined``.
     """
     files = with_series(latest_arrivals(staged))
-    lines = csvlines.content_lines("content")
-    body = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    header = F.element_at(lines, 1)
+    # Lines are split and classified once per file (0 blank, 1 data, 2 bad); the separate
+    # selects keep Spark from re-deriving them in every output column.
+    split = files.select(
+        "file_name", "series", "arrivals", "content", csvlines.content_lines("content").alias("lines")
+    )
+    classified = split.select(
+        "file_name",
+        "series",
+        "arrivals",
+        "content",
+        F.element_at("lines", 1).alias("header"),
+        F.transform(
+            F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))),
+            lambda ln: F.when(csvlines.is_blank(ln), 0).when(csvlines.is_valid_data_line(ln), 1).otherwise(2),
+        ).alias("kinds"),
+    )
     expected_header = F.lit(None).cast("string")
     for s, h in csvlines.HEADERS.items():
         expected_header = F.when(F.col("series") == s, F.lit(h)).otherwise(expected_header)
-    data_rows = F.size(F.filter(body, lambda ln: csvlines.is_valid_data_line(ln)))
-    blank_rows = F.size(F.filter(body, lambda ln: csvlines.is_blank(ln)))
-    checked = files.select(
+
+    def count(kind):
+        return F.size(F.filter("kinds", lambda k: k == kind)).cast("long")
+
+    checked = classified.select(
         "file_name",
         "series",
         F.col("arrivals").cast("long").alias("arrivals"),
-        F.coalesce(header == expected_header, F.lit(False)).alias("header_ok"),
-        data_rows.cast("long").alias("data_rows"),
-        blank_rows.cast("long").alias("blank_rows"),
-        (F.size(body) - data_rows - blank_rows).cast("long").alias("bad_rows"),
+        F.coalesce(F.col("header") == expected_header, F.lit(False)).alias("header_ok"),
+        count(1).alias("data_rows"),
+        count(0).alias("blank_rows"),
+        count(2).alias("bad_rows"),
         F.col("content").contains("\r\n").alias("crlf"),
         ((F.length("content") > 0) & ~F.col("content").endswith("\n")).alias("truncated"),
     )

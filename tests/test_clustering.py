@@ -125,3 +125,9 @@ def test_best_k_ties_and_nan(spark):
     )
     r = C.pick_best_k(curve).first()
     assert (r.k, r.silhouette_coefficient) == (4, 0.7)
+
+
+def test_one_cluster_has_no_squared_silhouette(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 0), (1.0, 1.0, 0)], "lon double, lat double, cluster int")
+    with pytest.raises(Exception, match="two clusters"):
+        C.labelled_squared_silhouette(df).collect()
