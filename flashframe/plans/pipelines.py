@@ -7,7 +7,8 @@ Ingest keeps its state in one workspace folder:
 - ``staged_granules/`` ledger of granules already staged, so a rerun stages nothing twice;
 - ``geo/`` the geospatial table, partitioned by the granule's hour (``hour_key``), whose
   partitions are replaced whole by the hours a run loads;
-- ``energy/`` and ``energy_checkpoint/`` the energy table and its stream checkpoint.
+- ``energy/`` and ``energy_checkpoint/`` the energy table and its stream checkpoint; each run
+  drains every newly staged file in one micro-batch.
 """
 
 from __future__ import annotations
@@ -72,8 +73,7 @@ def _load(spark: SparkSession, granules: DataFrame, workspace: str) -> None:
     L.write_geo_partitions(geo, f"{workspace}/geo")
 
     stream = EN.parse_energy(
-        spark.readStream.option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", EN.REMEMBER_FILES)
+        spark.readStream.option("maxFileAge", EN.REMEMBER_FILES)
         .text(f"{workspace}/staging/{STAGED_GLOB}", wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     )
