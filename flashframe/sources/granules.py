@@ -108,7 +108,8 @@ def manifest(listing: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     spark = listing.sparkSession
     wanted = spark.createDataFrame([(p,) for p in dict.fromkeys(prefixes)], "prefix string")
     keyed = listing.select("object_key", "size_bytes", key_prefix("object_key").alias("prefix"))
-    return keyed.join(wanted, "prefix", "left_semi").select(
+    # The prefix list is a driver-side argument, so its size is known: broadcast it.
+    return keyed.join(F.broadcast(wanted), "prefix", "left_semi").select(
         F.col("object_key").alias("path"),
         key_file_name("object_key").alias("file_name"),
         F.col("size_bytes").cast("long").alias("length"),

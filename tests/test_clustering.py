@@ -131,3 +131,28 @@ def test_one_cluster_has_no_squared_silhouette(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0), (1.0, 1.0, 0)], "lon double, lat double, cluster int")
     with pytest.raises(Exception, match="two clusters"):
         C.labelled_squared_silhouette(df).collect()
+
+
+def test_fits_on_stored_tables_obey_the_laws(spark):
+    from helpers import data_dir, duck_rows
+
+    from flashframe.plans.cleaning import MODEL_POINTS_SQL
+
+    d = data_dir("sf0.001")
+    _, rows = duck_rows(d, f"SELECT lon, lat FROM ({MODEL_POINTS_SQL}) m")
+    X = np.array(rows)
+    centres = C.kmeans_centres(spark, d).orderBy("cluster").toPandas()
+    c = centres[["lon", "lat"]].to_numpy()
+    d2 = ((X[:, None, :] - c[None, :, :]) ** 2).sum(2)
+    lab = d2.argmin(1)
+    check_laws(X, c, lab)
+    assert list(centres["points"]) == list(np.bincount(lab, minlength=len(c)))
+    assert centres["sse"].sum() <= 1.02 * best_of(X, 12, 10, seed=60)
+
+    sliced = C.kmeans_by_day_hour(spark, d).toPandas()
+    for _, grp in sliced.groupby(["day", "hour"]):
+        P = grp[["lon", "lat"]].to_numpy()
+        lab = grp["cluster"].to_numpy()
+        means = np.array([P[lab == j].mean(0) for j in range(lab.max() + 1)])
+        assert list(means[:, 0]) == sorted(means[:, 0])
+        check_laws(P, means, lab)
