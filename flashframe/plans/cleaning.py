@@ -180,3 +180,10 @@ SELECT 'lat' AS series, ts_date, lat AS value, source_file, flash_idx FROM flash
 UNION ALL
 SELECT 'lon' AS series, ts_date, lon AS value, source_file, flash_idx FROM flash_lon
 """
+
+
+POINT_GEOMETRIES_SQL = f"""
+SELECT ts_date, lon AS x, lat AS y, 4326 AS srid,
+       'POINT (' || CAST(lon AS VARCHAR) || ' ' || CAST(lat AS VARCHAR) || ')' AS wkt
+FROM ({MODEL_POINTS_SQL}) m
+"""

@@ -84,3 +84,26 @@ FROM ({MODEL_POINTS_SQL}) m GROUP BY 1, 2
 
 
 POINT_SLICE_SIZES_SQL = _slice_sizes_sql()
+
+
+def _describe_sql() -> str:
+    values, times = [], []
+    for table, col in (("flash_lat", "lat"), ("flash_lon", "lon"), ("flash_energy", "energy")):
+        values.append(f"SELECT '{table}' AS t, '{col}' AS c, {col} AS v FROM {table} WHERE {col} IS NOT NULL AND NOT isnan({col})")
+        times.append(f"SELECT '{table}' AS t, epoch_us(ts_date) AS v FROM {table} WHERE ts_date IS NOT NULL")
+    v, t = " UNION ALL ".join(values), " UNION ALL ".join(times)
+
+    def ts(expr: str) -> str:
+        return f"timezone('UTC', make_timestamp(CAST(floor({expr}) AS BIGINT)))"
+
+    num = [("count", "CAST(count(*) AS DOUBLE)"), ("mean", "avg(v)"), ("std", "stddev_samp(v)"), ("min", "min(v)"),
+           ("25%", "quantile_cont(v, 0.25)"), ("50%", "quantile_cont(v, 0.5)"), ("75%", "quantile_cont(v, 0.75)"), ("max", "max(v)")]
+    parts = [f"SELECT t AS table_name, c AS column_name, '{name}' AS statistic, {e} AS num_value, CAST(NULL AS TIMESTAMPTZ) AS time_value FROM v GROUP BY t, c" for name, e in num]
+    parts.append("SELECT t, 'ts_date', 'count', CAST(count(*) AS DOUBLE), CAST(NULL AS TIMESTAMPTZ) FROM tt GROUP BY t")
+    for name, e in (("mean", "avg(v)"), ("min", "min(v)"), ("25%", "quantile_cont(v, 0.25)"), ("50%", "quantile_cont(v, 0.5)"),
+                    ("75%", "quantile_cont(v, 0.75)"), ("max", "max(v)")):
+        parts.append(f"SELECT t, 'ts_date', '{name}', CAST(NULL AS DOUBLE), {ts(e)} FROM tt GROUP BY t")
+    return f"WITH v AS ({v}), tt AS ({t})\n" + "\nUNION ALL ".join(parts)
+
+
+SERIES_SUMMARY_SQL = _describe_sql()
