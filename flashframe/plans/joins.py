@@ -112,38 +112,39 @@ FROM lo JOIN la ON lo.g = la.g AND lo.flash_idx = la.flash_idx
 def join_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour: lon rows, time-join rows, pairs of different flashes, flash-key matches.
 
-    Pair counts come from joining per-time (and per-time-and-flash) row counts, so no n*m
-    pairs are ever produced, however many flashes share a time.
+    Pair counts come from counts per time and per (time, flash), never from the pairs
+    themselves, however many flashes share a time. Both series are shuffled once, by time;
+    the per-(time, flash) and per-time counts then run on that partitioning.
     """
     lon, lat = _lon_lat(spark, tables_dir)
-    lon_k = S.flash_key(lon).where(F.col("ts_date").isNotNull())
-    lat_k = S.flash_key(lat).where(F.col("ts_date").isNotNull())
-    lon_tk = lon_k.groupBy("ts_date", "granule", "flash_idx").agg(F.count(F.lit(1)).alias("n_lon"))
-    lat_tk = lat_k.groupBy("ts_date", "granule", "flash_idx").agg(F.count(F.lit(1)).alias("n_lat"))
-    same_flash = lon_tk.join(lat_tk, ["ts_date", "granule", "flash_idx"]).groupBy("ts_date").agg(
-        F.sum(F.col("n_lon") * F.col("n_lat")).alias("same")
-    )
-    lon_t = lon_tk.groupBy("ts_date").agg(F.sum("n_lon").alias("n_lon"))
-    lat_t = lat_tk.groupBy("ts_date").agg(F.sum("n_lat").alias("n_lat"))
-    per_time = (
-        lon_t.join(lat_t, "ts_date", "left")
-        .join(same_flash, "ts_date", "left")
-        .select(
-            utc_hour_start("ts_date").alias("hour_start"),
-            "n_lon",
-            F.coalesce(F.col("n_lon") * F.col("n_lat"), F.lit(0)).alias("pairs"),
-            F.coalesce("same", F.lit(0)).alias("same"),
+    both = (
+        S.flash_key(lon).where(F.col("ts_date").isNotNull()).select("ts_date", "granule", "flash_idx", F.lit(1).alias("is_lon"))
+        .unionByName(
+            S.flash_key(lat).where(F.col("ts_date").isNotNull()).select("ts_date", "granule", "flash_idx", F.lit(0).alias("is_lon"))
         )
+        .repartition("ts_date")
+    )
+    per_flash = both.groupBy("ts_date", "granule", "flash_idx").agg(
+        F.sum("is_lon").alias("n_lon"), F.sum(1 - F.col("is_lon")).alias("n_lat")
+    )
+    per_time = per_flash.groupBy("ts_date").agg(
+        F.sum("n_lon").alias("n_lon"),
+        F.sum("n_lat").alias("n_lat"),
+        F.sum(F.col("n_lon") * F.col("n_lat")).alias("same"),
     )
-    per_hour = per_time.groupBy("hour_start").agg(
-        F.sum("n_lon").cast("long").alias("lon_rows"),
-        F.sum("pairs").cast("long").alias("time_join_rows"),
-        F.sum(F.col("pairs") - F.col("same")).cast("long").alias("mismatched_pairs"),
+    per_hour = (
+        per_time.where(F.col("n_lon") > 0)
+        .groupBy(utc_hour_start("ts_date").alias("hour_start"))
+        .agg(
+            F.sum("n_lon").cast("long").alias("lon_rows"),
+            F.sum(F.col("n_lon") * F.col("n_lat")).cast("long").alias("time_join_rows"),
+            F.sum(F.col("n_lon") * F.col("n_lat") - F.col("same")).cast("long").alias("mismatched_pairs"),
+        )
     )
     lon_keys = S.flash_key(lon).where(F.col("ts_date").isNotNull()).groupBy("granule", "flash_idx").agg(
         F.min("ts_date").alias("ts_date")
     )
-    lat_keys = S.flash_key(lat).select("granule", "flash_idx").distinct()
+    lat_keys = S.flash_key(lat).select("granule", "flash_idx")
     key_rows = (
         lon_keys.join(lat_keys, ["granule", "flash_idx"], "left_semi")
         .groupBy(utc_hour_start("ts_date").alias("hour_start"))
