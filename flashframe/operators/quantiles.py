@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flashframe.scratch import cut_lineage
+from flashframe.scratch import cut_lineage, task_count
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the row index below.
 _ROW_BITS = 33
@@ -38,7 +38,7 @@ def exact_quantiles(
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    parts = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    parts = num_partitions or task_count(spark)
     ordered = cut_lineage(
         vals.repartitionByRange(parts, *group_cols, "_v").sortWithinPartitions(*group_cols, "_v")
     )

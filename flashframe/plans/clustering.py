@@ -14,7 +14,7 @@ from flashframe.functions.timecols import MICROS_PER_HOUR, day_label, utc_date,
 from flashframe.operators import kmeans as KM
 from flashframe.operators import series as S
 from flashframe.operators.silhouette import euclidean_silhouette
-from flashframe.scratch import cut_lineage, scratch_path
+from flashframe.scratch import cut_lineage, scratch_path, task_count
 from flashframe.sources.tables import read_table
 
 PIPELINE_K = 12
@@ -240,7 +240,7 @@ def labelled_silhouette(labelled: DataFrame, label: str = "cluster", sample_size
         from flashframe.operators.silhouette import DegenerateLabellingError
 
         raise DegenerateLabellingError("a silhouette needs at least two clusters")
-    parts = max(labelled.sparkSession.sparkContext.defaultParallelism, 1)
+    parts = task_count(labelled.sparkSession)
     prepared = cut_lineage(
         dense.select(
             F.lit(0).cast("long").alias("gid"),

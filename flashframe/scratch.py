@@ -40,3 +40,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for data spread over the cluster: the larger of the core count and the
+    configured shuffle width (``spark.sql.shuffle.partitions``), which a deployment sizes for
+    its data volume."""
+    cores = 1
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = 1
+    try:
+        width = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    except ValueError:
+        width = 1
+    return max(cores, width, 1)
