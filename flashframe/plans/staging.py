@@ -41,6 +41,20 @@ def staged_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.file_checks(read_table(spark, tables_dir, "staged_files"))
 
 
+def quarantine_landing(spark: SparkSession, landing: str, quarantine_dir: str) -> DataFrame:
+    """Checks every series file in a landing folder and moves the failing ones aside.
+
+    A file fails on a wrong header, any bad line or a cut-off last line. Returns the report of
+    :func:`flashframe.sources.staged.file_checks`; quarantined files are no longer in ``landing``.
+    """
+    from flashframe.sinks.files import move_files
+
+    report = ST.file_checks(ST.read_landing_folder(spark, landing, "*.csv")).persist()
+    failing = [r["file_name"] for r in report.where(F.col("quarantined")).select("file_name").collect()]
+    move_files(spark, landing, failing, quarantine_dir)
+    return report
+
+
 def staged_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each staged granule's three series files line up row for row."""
     return ST.alignment(read_table(spark, tables_dir, "staged_files"))

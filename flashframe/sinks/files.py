@@ -148,3 +148,18 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(
         "file_name", F.col("value").alias("content")
     )
+
+
+def move_files(spark: SparkSession, folder: str, names: list[str], target: str) -> int:
+    """Moves ``folder/<name>`` to ``target/<name>`` for each name present; returns how many moved."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    dst_dir = jvm.org.apache.hadoop.fs.Path(target)
+    fs = dst_dir.getFileSystem(conf)
+    fs.mkdirs(dst_dir)
+    moved = 0
+    for n in names:
+        src = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{n}")
+        if fs.exists(src) and fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{n}")):
+            moved += 1
+    return moved

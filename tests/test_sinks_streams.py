@@ -76,3 +76,18 @@ def test_checkpoint_must_be_apart():
 
     with pytest.raises(ValueError):
         EN.check_apart("/x/landing/ckpt", "/x/landing")
+
+
+def test_quarantine_moves_failing_files_aside(spark, scratch_dir):
+    from flashframe.plans.staging import quarantine_landing
+
+    landing = os.path.join(scratch_dir, "q_landing")
+    aside = os.path.join(scratch_dir, "q_aside")
+    _land(landing, "good.lat.csv", "ts_date,lat\n2024-06-09 21:00:00,1.0\n", 1_700_000_000)
+    # made up for the test: a cut-off file and a file with a malformed line
+    _land(landing, "cut.lat.csv", "ts_date,lat\n2024-06-09 21:00:00,1.", 1_700_000_000)
+    _land(landing, "bad.lon.csv", "ts_date,lon\nnot a line\n", 1_700_000_000)
+    report = {r.file_name: r.quarantined for r in quarantine_landing(spark, landing, aside).collect()}
+    assert report == {"good.lat.csv": False, "cut.lat.csv": True, "bad.lon.csv": True}
+    assert sorted(os.listdir(landing)) == ["good.lat.csv"]
+    assert sorted(os.listdir(aside)) == ["bad.lon.csv", "cut.lat.csv"]
