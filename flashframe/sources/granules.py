@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashframe.functions.names import granule_of_nc, is_netcdf, key_file_name, series_file_name
+from flashframe.functions.names import granule_of_nc, is_netcdf, key_file_name
 from flashframe.functions.packed import unpack
 from flashframe.functions.timecols import DEFAULT_PRODUCT, hour_prefix, utc_literal
 
@@ -337,7 +337,6 @@ __all__ = [
     "new_granules",
     "prefixes_for_hours",
     "scan",
-    "series_file_name",
     "series_files",
     "split_series",
     "status",
