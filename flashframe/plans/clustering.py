@@ -125,21 +125,26 @@ class SweepResult:
 
 
 def silhouette_sweep(prepared: DataFrame, ks: Sequence[int] | dict[int, Sequence[int]] = SWEEP_KS,
-                     restarts: int = RESTARTS, max_iter: int = SWEEP_MAX_ITER, seed: int = PIPELINE_SEED) -> SweepResult:
-    """Fits every k and scores each fit by exact Euclidean silhouette; distances are shared across k."""
+                     restarts: int = RESTARTS, max_iter: int = SWEEP_MAX_ITER, seed: int = PIPELINE_SEED,
+                     sample_size: int | None = None) -> SweepResult:
+    """Fits every k and scores each fit by Euclidean silhouette; distances are shared across k.
+
+    The score is exact, or with ``sample_size`` estimated from about that many points per
+    group, each scored against every point of its group.
+    """
     spark = prepared.sparkSession
     res = KM.fit(prepared, ks, restarts=restarts, max_iter=max_iter, seed=seed)
     labels = KM.assign_arrays(prepared, res.centres)
     k_lists = {g: sorted(k for (gg, k) in res.centres if gg == g) for g in {g for g, _ in res.centres}}
     n_clusters = {g: [len(res.centres[(g, k)]) for k in kl] for g, kl in k_lists.items()}
     sizes = {(g, j): res.sizes[(g, k)] for g, kl in k_lists.items() for j, k in enumerate(kl)}
-    scores = euclidean_silhouette(labels, n_clusters, sizes)
+    scores = euclidean_silhouette(labels, n_clusters, sizes, sample_size=sample_size)
     k_map = spark.createDataFrame(
         [(int(g), j, int(k), float(res.sse[(g, k)])) for g, kl in k_lists.items() for j, k in enumerate(kl)],
         "gid long, labelling int, k int, sse double",
     )
-    curve = scores.join(k_map, ["gid", "labelling"]).select(
-        "gid", "k", F.col("silhouette").alias("silhouette_coefficient"), "sse"
+    curve = scores.join(F.broadcast(k_map), ["gid", "labelling"]).select(
+        "gid", "k", F.col("silhouette").alias("silhouette_coefficient"), "sse", "scored"
     )
     return SweepResult(curve=curve, labels=labels, fit=res)
 
@@ -166,6 +171,15 @@ def silhouette_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sweep.curve.select("k", "silhouette_coefficient", "sse")
 
 
+def sampled_silhouette_curve(spark: SparkSession, tables_dir: str, sample_size: int = 10_000) -> DataFrame:
+    """``k, silhouette_coefficient, sse, sampled`` for k = 2..23, the score estimated from about
+    ``sample_size`` points scored against all points: the sweep for inputs where the exact,
+    quadratic score is too costly."""
+    prepared = KM.prepare_points(model_points(spark, tables_dir), "lon", "lat", "pid")
+    sweep = silhouette_sweep(prepared, sample_size=sample_size)
+    return sweep.curve.select("k", "silhouette_coefficient", "sse", F.col("scored").alias("sampled"))
+
+
 def silhouette_curve_for_hour(spark: SparkSession, tables_dir: str, hour: int = STORM_HOUR_OF_DAY) -> DataFrame:
     """The silhouette sweep over the points of one UTC hour of day, for k below the point count."""
     pts = S.filter_hour(model_points(spark, tables_dir), hour)
