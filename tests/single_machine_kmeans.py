@@ -1,4 +1,4 @@
-"""Single-machine reference k-means used by the tests: greedy k-means++ seeding and Lloyd.
+"""Single-machine k-means used by the tests: greedy k-means++ seeding and Lloyd.
 
 Only for checking the distributed engine on small inputs.
 """

@@ -8,7 +8,7 @@ from flashframe.operators import kmeans as KM
 from flashframe.operators.silhouette import DegenerateLabellingError, euclidean_silhouette, squared_silhouette
 from flashframe.plans import clustering as C
 
-from reference_kmeans import best_of, silhouette
+from single_machine_kmeans import best_of, silhouette
 
 
 def planted(rng, centres, n_each, spread=0.5):
@@ -43,7 +43,7 @@ def test_planted_clusters_are_recovered(spark):
     assert abs(res.sse[(0, 4)] - ((X - c[lab["cluster"].to_numpy()]) ** 2).sum()) < 1e-6
 
 
-def test_sse_close_to_reference_restarts(spark):
+def test_sse_close_to_single_machine_restarts(spark):
     rng = np.random.default_rng(11)
     X = np.vstack([rng.uniform(-160, -40, size=(600, 1)), rng.uniform(-60, 60, size=(600, 1))]).reshape(2, 600).T
     X = np.vstack([X, planted(rng, np.array([[-90.0, 30.0], [-70.0, -20.0]]), 300, 3.0)])
