@@ -2,8 +2,8 @@
 
 Ingest keeps its state in one workspace folder:
 
-- ``staging/<run>/file_name=<granule>.<series>.csv/`` headed series CSV files, one folder per run,
-  never rewritten (the energy stream watches this tree);
+- ``staging/<granule>.<series>.csv`` headed series CSV files (the energy stream watches this
+  folder); a file is only ever rewritten with the same content;
 - ``staged_granules/`` ledger of granules already staged, so a rerun stages nothing twice;
 - ``geo/`` the geospatial table, partitioned by the granule's hour (``hour_key``), whose
   partitions are replaced whole by the hours a run loads;
@@ -14,7 +14,6 @@ Ingest keeps its state in one workspace folder:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from flashframe.sources import granules as G
 from flashframe.sources.tables import read_table
 from flashframe.streaming import energy as EN
 
-STAGED_GLOB = "*/file_name=*.ene.csv/*.txt"
+STAGED_GLOB = "*.ene.csv"
 STREAM_TIMEOUT_S = 3600
 
 
@@ -63,8 +62,9 @@ def _load(spark: SparkSession, granules: DataFrame, workspace: str) -> None:
     )
     rows = G.series_files(flashes).select("file_name", F.col("flash_idx").alias("order"), "ts_date", "value")
     rows = rows.join(fresh_names, "file_name", "left_semi")
-    run_dir = f"{workspace}/staging/{uuid.uuid4().hex[:12]}"
-    SK.write_csv_files(rows, L.headers_for(fresh_names), run_dir)
+    # Staged files have fixed names: a rerun after a failure rewrites the same paths, which the
+    # stream has already seen, so no granule is streamed twice.
+    SK.write_csv_files(rows, L.headers_for(fresh_names), f"{workspace}/staging")
     fresh.write.mode("append").parquet(ledger_path)
 
     lon = flashes.select("source_file", "ts_date", "lon")
@@ -74,7 +74,8 @@ def _load(spark: SparkSession, granules: DataFrame, workspace: str) -> None:
 
     stream = EN.parse_energy(
         spark.readStream.option("maxFileAge", EN.REMEMBER_FILES)
-        .text(f"{workspace}/staging/{STAGED_GLOB}", wholetext=True)
+        .option("pathGlobFilter", STAGED_GLOB)
+        .text(f"{workspace}/staging", wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     )
     query = EN.to_table(

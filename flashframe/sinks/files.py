@@ -120,33 +120,64 @@ def csv_line(ts, value) -> F.Column:
     return F.concat(F.coalesce(utc_time_text(ts), F.lit("")), F.lit(","), value_text(value))
 
 
+def _arrow_uri(path: str) -> str:
+    """A path as ``pyarrow.fs`` reads it (``file:/x`` to ``file:///x``, ``s3a://`` to ``s3://``)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if path.startswith("s3a://"):
+        return "s3://" + path[len("s3a://"):]
+    return path if "://" in path else "file://" + path
+
+
 def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tuple[str, ...] = ()) -> None:
-    """Writes one headed CSV text per file under ``folder/file_name=<name>/``, replacing earlier output.
+    """Writes one headed CSV per file as ``folder/<file_name>``, replacing a file of that name.
 
     ``rows`` has ``file_name, order, ts_date, value``; ``files`` has ``file_name, header`` and
     may name files without rows, which get the header alone. Lines are assembled per file
-    (a file is one granule, so its lines are bounded) in ``order``.
+    (a file is one granule, so its lines are bounded) in ``order``. Each task writes its files
+    to a hidden temporary name and moves them into place, so a reader never sees a partial
+    file, and a rerun rewrites the same names instead of adding new ones.
     """
     for w in watched:
         if _inside(folder, w) or _inside(w, folder):
             raise ValueError(f"{folder} overlaps the watched folder {w}")
     lines = rows.select("file_name", "order", csv_line("ts_date", "value").alias("line"))
-    body = lines.groupBy("file_name").agg(
-        F.array_sort(F.collect_list(F.struct("order", "line"))).alias("ls")
-    )
+    body = lines.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("order", "line"))).alias("ls"))
     content = files.join(body, "file_name", "left").select(
         "file_name",
-        F.concat_ws(
-            "\n", F.concat(F.array("header"), F.coalesce(F.transform("ls", lambda s: s["line"]), F.array().cast("array<string>")))
-        ).alias("value"),
+        F.concat(
+            F.concat_ws(
+                "\n",
+                F.concat(F.array("header"), F.coalesce(F.transform("ls", lambda s: s["line"]), F.array().cast("array<string>"))),
+            ),
+            F.lit("\n"),
+        ).alias("content"),
     )
-    content.repartition("file_name").write.mode("overwrite").partitionBy("file_name").option("lineSep", "\n").text(folder)
+    uri = _arrow_uri(folder)
+
+    def write(part):
+        import uuid as _uuid
+
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(uri)
+        fs.create_dir(base, recursive=True)
+        tag = _uuid.uuid4().hex[:8]
+        for r in part:
+            tmp = f"{base}/.{r['file_name']}.{tag}.tmp"
+            with fs.open_output_stream(tmp) as out:
+                out.write(r["content"].encode("utf-8"))
+            fs.move(tmp, f"{base}/{r['file_name']}")
+
+    content.foreachPartition(write)
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Whole files written by :func:`write_csv_files`: ``file_name, content``."""
-    return spark.read.text(folder, wholetext=True).select(
-        "file_name", F.col("value").alias("content")
+    return (
+        spark.read.option("pathGlobFilter", glob)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     )
 
 

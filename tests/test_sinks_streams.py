@@ -91,3 +91,22 @@ def test_quarantine_moves_failing_files_aside(spark, scratch_dir):
     assert report == {"good.lat.csv": False, "cut.lat.csv": True, "bad.lon.csv": True}
     assert sorted(os.listdir(landing)) == ["good.lat.csv"]
     assert sorted(os.listdir(aside)) == ["bad.lon.csv", "cut.lat.csv"]
+
+
+def test_hourly_ingest_rerun_changes_nothing(spark, scratch_dir):
+    from helpers import data_dir
+
+    from flashframe.plans import loads, pipelines
+    from flashframe.sources.tables import read_table
+
+    d = data_dir("sf0.001")
+    listing, payloads = read_table(spark, d, "granule_objects"), read_table(spark, d, "granule_payloads")
+    ws = os.path.join(scratch_dir, "ingest")
+    first = sorted(pipelines.etl_hour(spark, listing, payloads, ws, loads.STORM_HOUR).collect())
+    energy_1 = spark.read.parquet(f"{ws}/energy").count()
+    staged_1 = sorted(os.listdir(f"{ws}/staging"))
+    second = sorted(pipelines.etl_hour(spark, listing, payloads, ws, loads.STORM_HOUR).collect())
+    assert first == second and len(first) > 0
+    assert spark.read.parquet(f"{ws}/energy").count() == energy_1 > 0
+    assert sorted(os.listdir(f"{ws}/staging")) == staged_1
+    assert all(n.endswith((".ene.csv", ".lat.csv", ".lon.csv")) for n in staged_1)
