@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from flashframe.plans import loads as L
@@ -93,20 +95,42 @@ def test_quarantine_moves_failing_files_aside(spark, scratch_dir):
     assert sorted(os.listdir(aside)) == ["bad.lon.csv", "cut.lat.csv"]
 
 
+def _hours_by_health(spark, listing, payloads):
+    from flashframe.sources import granules as G
+
+    counts = G.hour_counts(listing, payloads).where("fetched > 0").collect()
+    good = max((r for r in counts if r.bad == 0), key=lambda r: r.flashes)
+    bad = next(r for r in counts if r.bad == 1)
+    return good.prefix, bad.prefix
+
+
+def _hour_of(prefix):
+    import datetime as dt
+
+    _, year, doy, hour, _ = prefix.split("/")
+    return dt.datetime(int(year), 1, 1, int(hour), tzinfo=dt.timezone.utc) + dt.timedelta(days=int(doy) - 1)
+
+
 def test_hourly_ingest_rerun_changes_nothing(spark, scratch_dir):
     from helpers import data_dir
 
-    from flashframe.plans import loads, pipelines
+    from flashframe.plans import pipelines
     from flashframe.sources.tables import read_table
 
     d = data_dir("sf0.001")
     listing, payloads = read_table(spark, d, "granule_objects"), read_table(spark, d, "granule_payloads")
+    good, bad = _hours_by_health(spark, listing, payloads)
     ws = os.path.join(scratch_dir, "ingest")
-    first = sorted(pipelines.etl_hour(spark, listing, payloads, ws, loads.STORM_HOUR).collect())
+    first = sorted(pipelines.etl_hour(spark, listing, payloads, ws, _hour_of(good)).collect())
     energy_1 = spark.read.parquet(f"{ws}/energy").count()
     staged_1 = sorted(os.listdir(f"{ws}/staging"))
-    second = sorted(pipelines.etl_hour(spark, listing, payloads, ws, loads.STORM_HOUR).collect())
+    second = sorted(pipelines.etl_hour(spark, listing, payloads, ws, _hour_of(good)).collect())
     assert first == second and len(first) > 0
     assert spark.read.parquet(f"{ws}/energy").count() == energy_1 > 0
     assert sorted(os.listdir(f"{ws}/staging")) == staged_1
     assert all(n.endswith((".ene.csv", ".lat.csv", ".lon.csv")) for n in staged_1)
+
+    fresh = os.path.join(scratch_dir, "ingest_bad")
+    with pytest.raises(pipelines.BadGranuleError):
+        pipelines.etl_hour(spark, listing, payloads, fresh, _hour_of(bad))
+    assert not os.path.exists(fresh)
