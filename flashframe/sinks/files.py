@@ -2,7 +2,7 @@
 
 Times are written as UTC text with microseconds (``yyyy-MM-dd HH:mm:ss.SSSSSS``) built from the
 instant, so output never depends on the session zone and no precision is lost. Doubles are
-written by Spark's CSV writer, whose text reads back to the same double.
+written as Spark's decimal text, which reads back to the same double; NaN and null are empty.
 """
 
 from __future__ import annotations
@@ -40,47 +40,6 @@ def _inside(path: str, folder: str) -> bool:
     return p.startswith(f)
 
 
-def write_series_csv(
-    series: DataFrame, value_col: str, folder: str, watched: tuple[str, ...] = ()
-) -> None:
-    """One headed CSV per ``source_file`` under ``folder/source_file=<name>/``, replacing earlier output.
-
-    The header is ``ts_date,<value_col>``; rows keep the stored order (the scan order of the
-    input). Refuses to write into a folder that a stream watches.
-    """
-    for w in watched:
-        if _inside(folder, w) or _inside(w, folder):
-            raise ValueError(f"{folder} overlaps the watched folder {w}")
-    ordered = series.select(
-        "source_file",
-        utc_time_text("ts_date").alias("ts_date"),
-        F.col(value_col).cast("double").alias(value_col),
-        F.monotonically_increasing_id().alias("_order"),
-    )
-    (
-        ordered.repartition("source_file")
-        .sortWithinPartitions("source_file", "_order")
-        .drop("_order")
-        .write.mode("overwrite")
-        .partitionBy("source_file")
-        .option("header", True)
-        .option("emptyValue", "")
-        .csv(folder)
-    )
-
-
-def read_series_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads back :func:`write_series_csv` output: ``file_name, ts_date, value``."""
-    from flashframe.functions.timecols import parse_utc_time
-
-    raw = spark.read.option("header", True).schema("ts_date string, value string, source_file string").csv(folder)
-    return raw.select(
-        F.col("source_file").alias("file_name"),
-        parse_utc_time("ts_date").alias("ts_date"),
-        F.col("value").try_cast("double").alias("value"),
-    )
-
-
 def overwrite_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replaces the whole table at ``path``; ``single_file`` writes one file (small tables only)."""
     out = df.repartition(1) if single_file else df
