@@ -1,7 +1,7 @@
 """Granules: hourly object listings, fetched payloads and their decoding into flashes.
 
 A listing has one row per object (``object_key, size_bytes``); :func:`list_objects` builds it
-from a real store with Spark's ``binaryFile`` source, reading no payload bytes. Payloads have
+from a real store by listing the hourly prefixes in parallel tasks, reading no payload bytes. Payloads have
 one row per fetched granule with its packed variables as arrays (``time_raw``, ``lat``,
 ``lon``, ``energy_raw``) and their fill value, unsigned flag, scales, offsets and time units.
 Decoding is done with higher-order array functions in the JVM.
@@ -68,35 +68,45 @@ def prefixes_for_hours(hour_starts: Iterable[dt.datetime], product: str = DEFAUL
     return out
 
 
-def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        if path.getFileSystem(conf).exists(path):
-            out.append(p)
-    return out
-
-
 def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str]) -> DataFrame:
     """Listing of real objects under ``root/<prefix>``: ``object_key, size_bytes, last_modified``.
 
-    Uses the ``binaryFile`` source with only path, length and modification time selected, so
-    no file content is read. Prefixes that do not exist are dropped first (Spark raises on a
-    missing path); files that vanish during the scan are skipped. The object key is the last
-    five path segments, ``<product>/yyyy/DDD/HH/<file>``.
+    The prefixes are spread over tasks, and each task lists its prefixes through ``pyarrow.fs``
+    (local, HDFS or S3 paths), reading no object content. Zero-byte objects are listed too (a
+    Spark file scan would skip them), and a prefix that does not exist lists nothing. The
+    object key is the prefix plus the file name.
     """
-    root = root.rstrip("/")
-    paths = _existing(spark, [f"{root}/{p}" for p in dict.fromkeys(prefixes)])
-    if not paths:
+    from flashframe.sinks.files import _arrow_uri
+
+    uri = _arrow_uri(root.rstrip("/"))
+    wanted = list(dict.fromkeys(prefixes))
+    if not wanted:
         return spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp")
-    files = spark.read.format("binaryFile").option("ignoreMissingFiles", True).load(paths)
-    return files.select(
-        F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+/[^/]+/[^/]+)$", 1).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-    )
+    parts = max(1, min(len(wanted), spark.sparkContext.defaultParallelism))
+    prefix_df = spark.createDataFrame([(q,) for q in wanted], "prefix string").repartition(parts)
+
+    def list_prefixes(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            keys, sizes, times = [], [], []
+            for q in batch.column("prefix").to_pylist():
+                selector = pafs.FileSelector(f"{base}/{q.rstrip('/')}", allow_not_found=True, recursive=False)
+                for info in fs.get_file_info(selector):
+                    if info.type == pafs.FileType.File:
+                        keys.append(q + info.base_name)
+                        sizes.append(info.size)
+                        times.append(info.mtime)
+            yield pa.RecordBatch.from_pydict(
+                {"object_key": keys, "size_bytes": sizes, "last_modified": times},
+                schema=pa.schema(
+                    [("object_key", pa.string()), ("size_bytes", pa.int64()), ("last_modified", pa.timestamp("us", tz="UTC"))]
+                ),
+            )
+
+    return prefix_df.mapInArrow(list_prefixes, "object_key string, size_bytes long, last_modified timestamp")
 
 
 def manifest(listing: DataFrame, prefixes: Sequence[str]) -> DataFrame:

@@ -79,3 +79,20 @@ def test_completeness_counts_empty_hours_as_zero(spark):
     grid = G.hour_grid(spark, dt.date(2024, 6, 9), dt.date(2024, 6, 9), [21, 22], "P")
     got = {r.prefix: (r.objects, r.starts, r.zero_byte, r.complete) for r in G.completeness(listing, grid, 1).collect()}
     assert got == {"P/2024/161/21/": (2, 1, 1, True), "P/2024/161/22/": (0, 0, 0, False)}
+
+
+def test_list_objects_reads_no_content_and_skips_missing_prefixes(spark, scratch_dir):
+    import os
+
+    root = os.path.join(scratch_dir, "store")
+    for rel, size in [("P/2024/161/21/a.nc", 5), ("P/2024/161/21/a.nc.md5", 2), ("P/2024/161/22/b.nc", 0)]:
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(b"x" * size)
+    listing = G.list_objects(spark, root, ["P/2024/161/21/", "P/2024/161/23/", "P/2024/161/22/"])
+    got = sorted((r.object_key, r.size_bytes) for r in listing.collect())
+    assert got == [("P/2024/161/21/a.nc", 5), ("P/2024/161/21/a.nc.md5", 2), ("P/2024/161/22/b.nc", 0)]
+    assert "content" not in listing.columns
+    manifest = G.manifest(listing, ["P/2024/161/21/"]).collect()
+    assert sorted(r.file_name for r in manifest) == ["a.nc", "a.nc.md5"]
