@@ -1,9 +1,10 @@
 """Granules: hourly object listings, fetched payloads and their decoding into flashes.
 
 A listing has one row per object (``object_key, size_bytes``); :func:`list_objects` builds it
-from a real store by listing the hourly prefixes in parallel tasks, reading no payload bytes. Payloads have
-one row per fetched granule with its packed variables as arrays (``time_raw``, ``lat``,
-``lon``, ``energy_raw``) and their fill value, unsigned flag, scales, offsets and time units.
+from a real store by listing the hourly prefixes in parallel tasks, reading no payload bytes.
+Payloads have one row per fetched granule with its packed variables as arrays (``time_raw``,
+``lat``, ``lon``, ``energy_raw``) and their fill value, unsigned flag, scales, offsets and
+time units.
 Decoding is done with higher-order array functions in the JVM.
 """
 
