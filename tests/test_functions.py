@@ -136,3 +136,14 @@ def test_point_wkt_shortest_plain_decimal(spark):
     rows = [(1.0, -2.0), (-98.27442169189453, 32.714969635009766), (0.00001, -0.0)]
     got = [r.w for r in spark.createDataFrame(rows, "x double, y double").select(point_wkt("x", "y").alias("w")).collect()]
     assert got == ["POINT (1.0 -2.0)", "POINT (-98.27442169189453 32.714969635009766)", "POINT (0.00001 -0.0)"]
+
+
+def test_prefix_of_a_given_hour_and_of_the_previous_hour(spark):
+    from flashframe.functions.timecols import previous_utc_hour
+    from flashframe.plans import cleaning
+
+    one = cleaning.hourly_prefixes(spark, "", hour=dt.datetime(2024, 12, 31, 3, 42, tzinfo=dt.timezone.utc)).first()
+    assert one.prefix == "LMX-L2-FLSH/2024/366/03/"
+    prev = previous_utc_hour()
+    got = cleaning.previous_hour_prefix(spark).first().prefix
+    assert got == f"LMX-L2-FLSH/{prev.year:04d}/{prev.timetuple().tm_yday:03d}/{prev.hour:02d}/"
