@@ -275,5 +275,6 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """``docs`` with repeated passages cut out of ``text``, other columns and all rows unchanged.
     A character that a cut goes through is dropped; a null text stays null."""
     rows = docs.withColumn("_key", document_key()).join(repeated_spans(docs), F.col("_key") == F.col("of"), "left")
-    kept = F.decode(without_spans("text", "spans")["kept"], "UTF-8")
+    readable = lambda kept: pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+    kept = F.arrow_udf(readable, "string")(without_spans("text", "spans")["kept"])
     return rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
