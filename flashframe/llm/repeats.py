@@ -70,29 +70,36 @@ def _run(run: int) -> tuple[int, int, int]:
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Positions of ``text`` in the order of what follows them, as far as their first 100 bytes.
+    """Positions of ``text`` in the order of the suffixes that begin there.
 
     The suffixes at positions 1 and 2 modulo 3 are ranked first, by doubling the length that
-    ranks cover. Any other suffix is one byte before a ranked one, and any two suffixes are
-    at most two bytes before two ranked ones, which is all that merging needs.
+    their ranks cover until none are tied. Any other suffix is one byte before a ranked one, and
+    any two suffixes are at most two bytes before two ranked ones, which is all that merging needs.
     """
     size = len(text)
-    padded = np.r_[text, np.zeros(2 * WINDOW + 8, np.uint8)].astype(np.int64)
-    cover = np.flatnonzero(np.arange(size + WINDOW) % 3 != 0)
-    value = np.zeros(len(cover), np.int64)
-    for i in range(6):
-        value = value << 8 | padded[cover + i]
-    rank = np.zeros(len(padded), np.int64)
-    for step in (0, 6, 12, 24, 48, 6):
-        if step:
-            value = rank[cover] << 32 | rank[cover + step]
-        rank[cover] = np.unique(value, return_inverse=True)[1] + 1
+    signs = np.r_[text.astype(np.int64) + 1, np.zeros(8, np.int64)]
+    tied = np.flatnonzero(np.arange(size) % 3)
+    rank = np.zeros(size + 3, np.int64)
+    rank[tied], value, step = 1, np.zeros(len(tied), np.int64), 6
+    for i in range(step):
+        value = value << 9 | signs[tied + i]
+    while len(tied):
+        order = np.argsort(value)
+        tied, value = tied[order], value[order]
+        before, place = rank[tied], np.arange(len(tied))
+        new = np.r_[True, value[1:] != value[:-1]]
+        parted = np.r_[True, before[1:] != before[:-1]]
+        first = lambda heads: np.maximum.accumulate(np.where(heads, place, 0))
+        rank[tied] = before + first(new) - first(parted)
+        tied = tied[~(new & np.r_[new[1:], True])]
+        value = rank[tied] << 32 | rank[np.minimum(tied + step, size)]
+        step *= 2
     one, two, rest = (np.arange(r, size, 3) for r in (1, 2, 0))
-    by_one = lambda p: padded[p] << 32 | rank[p + 1]
-    by_two = lambda p: padded[p] << 40 | padded[p + 1] << 32 | rank[p + 2]
+    by_one = lambda p: signs[p] << 32 | rank[p + 1]
+    by_two = lambda p: signs[p] << 41 | signs[p + 1] << 32 | rank[p + 2]
     ranked = np.r_[one, two]
-    ranked, one, two = (p[np.argsort(rank[p], kind="stable")] for p in (ranked, one, two))
-    rest = rest[np.argsort(by_one(rest), kind="stable")]
+    ranked, one, two = (p[np.argsort(rank[p])] for p in (ranked, one, two))
+    rest = rest[np.argsort(by_one(rest))]
     at = np.arange(len(rest)) + np.searchsorted(by_one(one), by_one(rest)) + np.searchsorted(by_two(two), by_two(rest))
     order = np.full(size, -1)
     order[at] = rest
