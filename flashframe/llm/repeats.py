@@ -1,7 +1,7 @@
 """Removing passages that occurred earlier in the corpus, byte by byte, with suffix sorting.
 
 A window of 100 bytes is removed if the same bytes also start earlier. Windows that may repeat
-are found by *anchors*: the 20 bytes of lowest hash in a window, which equal windows share. Only the
+are found by *anchors*: the 32 bytes of lowest hash in a window, which equal windows share. Only the
 surroundings of anchors that occur twice are sorted. Each task sorts the suffixes of one
 bucket of anchors at a time: it ranks the suffixes at two of every three positions (a difference
 cover) once, and these ranks settle the order of all others however long they agree.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flashframe.scratch import task_count
 from flashframe.sources.tables import read_table
 
-WINDOW, ANCHOR = 100, 20
+WINDOW, ANCHOR = 100, 32
 REACH = WINDOW - ANCHOR + 1  # anchors that begin in a window
 #: An anchor with more occurrences is dealt by the text that each eight neighbouring windows share.
 FREQUENT, NEIGHBOURS = 50_000, 8
@@ -170,15 +170,33 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
+def _to_sort(rows: pa.Table, own: np.ndarray, spans: list[tuple]) -> tuple[np.ndarray, list[bytes]]:
+    """The pieces, oldest first, that differ from all others in their bucket but are not alone in it.
+
+    A piece equal to an older one is a later copy as a whole and is added to ``spans``.
+    """
+    doc_ids, keys, starts, counts, buckets = (rows[c].to_numpy() for c in ("doc_id", "key", "start", "count", "bucket"))
+    own = own[np.lexsort((starts[own], keys[own], doc_ids[own]))]
+    parts = rows["part"].take(pa.array(own)).to_pylist()
+    seen = set()
+    new = np.ones(len(own), bool)
+    for i, piece in enumerate(zip(buckets[own].tolist(), parts)):
+        new[i] = piece not in seen
+        seen.add(piece)
+    copies, own = own[~new], own[new]
+    spans.append((keys[copies], starts[copies], (starts + counts)[copies]))
+    _, place, pieces = np.unique(buckets[own], return_inverse=True, return_counts=True)
+    several = pieces[place] > 1
+    return own[several], [parts[i] for i in np.flatnonzero(new)[several].tolist()]
+
+
 def _later_spans(rows: pa.Table) -> pa.RecordBatch:
     """The bytes of later copies among pieces of text: ``key, start, stop``."""
     keys, starts, counts = (rows[c].to_numpy() for c in ("key", "start", "count"))
     told = rows["part"].is_null().to_numpy()
     spans = [(keys[told], starts[told], (starts + counts)[told])]
-    own = np.flatnonzero(~told)
+    own, parts = _to_sort(rows, np.flatnonzero(~told), spans)
     if len(own):
-        own = own[np.lexsort((starts[own], keys[own], rows["doc_id"].to_numpy()[own]))]  # the oldest first
-        parts = [rows["part"][i].as_py() for i in own.tolist()]
         begins = np.cumsum([0, *map(len, parts)])[:-1]
         piece = np.repeat(np.arange(len(own)), counts[own])
         nth = np.arange(len(piece)) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
