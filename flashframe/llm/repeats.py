@@ -1,7 +1,7 @@
 """Removing passages that occurred earlier in the corpus, byte by byte, with suffix sorting.
 
 A window of 100 bytes is removed if the same bytes also start earlier. Windows that may repeat
-are found by *anchors*: the 32 bytes of lowest hash in a window, which equal windows share. Only the
+are found by *anchors*: the 20 bytes of lowest hash in a window, which equal windows share. Only the
 surroundings of anchors that occur twice are sorted. Each task sorts the suffixes of one
 bucket of anchors at a time: it ranks the suffixes at two of every three positions (a difference
 cover) once, and these ranks settle the order of all others however long they agree.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flashframe.scratch import task_count
 from flashframe.sources.tables import read_table
 
-WINDOW, ANCHOR = 100, 32
+WINDOW, ANCHOR = 100, 20
 REACH = WINDOW - ANCHOR + 1  # anchors that begin in a window
 #: An anchor with more occurrences is dealt by the text that each eight neighbouring windows share.
 FREQUENT, NEIGHBOURS = 50_000, 8
@@ -135,18 +135,22 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"anchor": anchors, "key": keys, "run": runs})
 
 
-def _pieces(text: bytes, anchor: int, run: int, frequent: bool) -> Iterator[tuple[int, int, int]]:
+def _bucket(shared: bytes) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(shared), "big", signed=True)
+
+
+def _pieces(text: bytes, run: int, frequent: bool) -> Iterator[tuple[int, int, int]]:
     """Bucket, first window and number of windows of a run's parts. Equal windows get equal buckets."""
     start, ahead, left = _run(run)
+    place = start + ahead
     if not frequent:
-        yield anchor, start, left
+        yield _bucket(text[place : place + ANCHOR]), start, left
         return
-    place = start + ahead
     while left:
         lead = (place - start) // NEIGHBOURS * NEIGHBOURS
         count = min(left, place - start - lead + 1)
         shared = text[place - lead : place - lead + WINDOW - NEIGHBOURS + 1]
-        yield int.from_bytes(xxhash.xxh64_digest(shared), "big", signed=True), start, count
+        yield _bucket(shared), start, count
         start, left = start + count, left - count
 
 
@@ -158,8 +162,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for i in np.lexsort((batch["key"].to_numpy(), batch["doc_id"].to_numpy())).tolist():
             doc_id, key, text, spots = (batch[c][i].as_py() for c in ("doc_id", "key", "text", "spots"))
             text = text.encode()
+            if batch["copy"][i].as_py():
+                for column, value in zip(columns, (0, doc_id, key, 0, len(text) - WINDOW + 1, None)):
+                    column.append(value)
+                continue
             for spot in sorted(spots, key=lambda s: s["run"]):
-                for bucket, start, count in _pieces(text, spot["anchor"], spot["run"], spot["frequent"]):
+                for bucket, start, count in _pieces(text, spot["run"], spot["frequent"]):
                     part = (bucket, text[start : start + count + WINDOW - 1])
                     row = (bucket, doc_id, key, start, count, None if part in seen else part[1])
                     seen.add(part)
@@ -241,6 +249,15 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
     return rows.repartition(task_count(docs.sparkSession), "key")
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Keys (``copied``) of documents whose whole text is that of an earlier one."""
+    text = F.struct(F.xxhash64("text"), F.crc32(F.col("text").cast("binary")), F.octet_length("text"))
+    age = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), document_key().alias("key"))
+    rows = docs.select(text.alias("same"), age.alias("age")).where(F.octet_length("text") >= WINDOW).distinct()
+    oldest = rows.groupBy(F.col("same").alias("first_same")).agg(F.min("age").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(oldest, F.col("same") == F.col("first_same")).where("age > first").select(F.col("age.key").alias("copied"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes of ``docs`` (``doc_id, text``) covered by a 100-byte window that also starts earlier.
 
@@ -252,10 +269,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = plain.mapInArrow(_anchors, "anchor bigint, key bigint, run bigint")
     counts = anchors.groupBy(F.col("anchor").alias("same")).count().where("count > 1")
     found = anchors.join(counts, F.col("anchor") == F.col("same"))
-    spot = F.struct("anchor", "run", (F.col("count") > FREQUENT).alias("frequent"))
+    spot = F.struct("run", (F.col("count") > FREQUENT).alias("frequent"))
     spots = found.groupBy(F.col("key").alias("of")).agg(F.collect_set(spot).alias("spots"))
     texts = keyed_documents(docs)
-    near = texts.join(spots, F.col("key") == F.col("of")).select("doc_id", "key", "text", "spots")
+    near = texts.join(spots, F.col("key") == F.col("of")).join(_copies(docs), F.col("key") == F.col("copied"), "left")
+    near = near.select("doc_id", "key", "text", "spots", F.col("copied").isNotNull().alias("copy"))
     pieces = near.mapInArrow(
         _surroundings, "bucket bigint, doc_id bigint, key bigint, start bigint, count bigint, part binary"
     )
