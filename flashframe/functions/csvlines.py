@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flashframe.functions.timecols import parse_utc_time
 
 # A plain or scientific decimal number, as written by CSV writers.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Headers of the three series files, by suffix.
 HEADERS = {"ene": "ts_date,energy", "lat": "ts_date,lat", "lon": "ts_date,lon"}
@@ -30,7 +30,7 @@ def content_lines(content) -> Column:
     parts = F.split(_col(content), "\n", -1)
     n = F.size(parts)
     stripped = F.transform(
-        parts, lambda piece, i: F.when(i < n - 1, F.regexp_replace(piece, "\r$", "")).otherwise(piece)
+        parts, lambda piece, i: F.when(i < n - 1, F.regexp_replace(piece, r"\r\z", "")).otherwise(piece)
     )
     return F.when(F.element_at(parts, -1) == "", F.slice(stripped, 1, n - 1)).otherwise(stripped)
 
@@ -50,7 +50,7 @@ def is_blank(line) -> Column:
 # A whole data line: optional clock time, one comma, optional decimal number.
 LINE_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?,"
-    r"([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?$"
+    r"([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?\z"
 )
 
 

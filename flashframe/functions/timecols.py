@@ -15,7 +15,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 DEFAULT_PRODUCT = "LMX-L2-FLSH"
 
 # A clock time with an optional fraction of up to six digits: yyyy-MM-dd HH:mm:ss[.ffffff]
-TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
 
 
 def _col(c) -> Column:

@@ -78,7 +78,7 @@ def describe_series(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
             q = quarts.get((name, column), {})
             values = {
                 "count": float(s["n"]) if s else 0.0,
-                "mean": None if not s else (float(s["mean_exact"]) if column == "ts_date" else s["mean"]),
+                "mean": None if not s else (s["mean_exact"] if column == "ts_date" else s["mean"]),
                 "std": s["std"] if s else None,
                 "min": s["min"] if s else None,
                 "25%": q.get(0.25),

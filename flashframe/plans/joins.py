@@ -113,8 +113,8 @@ def join_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour: lon rows, time-join rows, pairs of different flashes, flash-key matches.
 
     Pair counts come from counts per time and per (time, flash), never from the pairs
-    themselves, however many flashes share a time. Both series are shuffled once, by time;
-    the per-(time, flash) and per-time counts then run on that partitioning.
+    themselves, and are summed in each task before they are shuffled, so a time that most
+    flashes share is still counted by many tasks.
     """
     lon, lat = _lon_lat(spark, tables_dir)
     both = (
@@ -122,7 +122,6 @@ def join_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(
             S.flash_key(lat).where(F.col("ts_date").isNotNull()).select("ts_date", "granule", "flash_idx", F.lit(0).alias("is_lon"))
         )
-        .repartition("ts_date")
     )
     per_flash = both.groupBy("ts_date", "granule", "flash_idx").agg(
         F.sum("is_lon").alias("n_lon"), F.sum(1 - F.col("is_lon")).alias("n_lat")

@@ -28,7 +28,6 @@ from flashframe.sources.tables import read_table
 from flashframe.streaming import energy as EN
 
 STAGED_GLOB = "*.ene.csv"
-STREAM_TIMEOUT_S = 3600
 
 
 class BadGranuleError(RuntimeError):
@@ -81,8 +80,7 @@ def _load(spark: SparkSession, granules: DataFrame, workspace: str) -> None:
     query = EN.to_table(
         stream, f"{workspace}/energy", f"{workspace}/energy_checkpoint", landing=f"{workspace}/staging", available_now=True
     )
-    if not EN.stop_after(query, STREAM_TIMEOUT_S):
-        raise TimeoutError("the energy stream did not drain in time")
+    query.awaitTermination()  # an available-now query ends by itself
 
 
 def etl_hour(

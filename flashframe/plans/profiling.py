@@ -100,7 +100,7 @@ def _describe_sql() -> str:
            ("25%", "quantile_cont(v, 0.25)"), ("50%", "quantile_cont(v, 0.5)"), ("75%", "quantile_cont(v, 0.75)"), ("max", "max(v)")]
     parts = [f"SELECT t AS table_name, c AS column_name, '{name}' AS statistic, {e} AS num_value, CAST(NULL AS TIMESTAMPTZ) AS time_value FROM v GROUP BY t, c" for name, e in num]
     parts.append("SELECT t, 'ts_date', 'count', CAST(count(*) AS DOUBLE), CAST(NULL AS TIMESTAMPTZ) FROM tt GROUP BY t")
-    for name, e in (("mean", "avg(v)"), ("min", "min(v)"), ("25%", "quantile_cont(v, 0.25)"), ("50%", "quantile_cont(v, 0.5)"),
+    for name, e in (("mean", "sum(v) // count(*)"), ("min", "min(v)"), ("25%", "quantile_cont(v, 0.25)"), ("50%", "quantile_cont(v, 0.5)"),
                     ("75%", "quantile_cont(v, 0.75)"), ("max", "max(v)")):
         parts.append(f"SELECT t, 'ts_date', '{name}', CAST(NULL AS DOUBLE), {ts(e)} FROM tt GROUP BY t")
     return f"WITH v AS ({v}), tt AS ({t})\n" + "\nUNION ALL ".join(parts)

@@ -49,7 +49,7 @@ def overwrite_parquet(df: DataFrame, path: str, single_file: bool = False) -> No
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)  # a large partition is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

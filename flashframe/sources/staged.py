@@ -143,7 +143,7 @@ def file_checks(staged: DataFrame) -> DataFrame:
         "series",
         "arrivals",
         "content",
-        F.element_at("lines", 1).alias("header"),
+        F.get("lines", F.lit(0)).alias("header"),
         F.transform(
             F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))),
             lambda ln: F.when(csvlines.is_blank(ln), 0).when(csvlines.is_valid_data_line(ln), 1).otherwise(2),
