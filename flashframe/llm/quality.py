@@ -82,8 +82,9 @@ def fit_rules(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 20, d
     At most ``sample_rows`` rows are used, those whose texts hash lowest. With one label only, or
     none, the score is a constant near it (0.5 without labels).
     """
-    sample = labelled.where("label IN (0, 1)").orderBy(F.xxhash64("text"), "label").limit(sample_rows)
-    stats = stored(_with_statistics(sample).select("_stats", F.col("label").cast("double")), "quality-sample")
+    rows = _with_statistics(labelled.where("label IN (0, 1)"))
+    rows = rows.select("_stats", F.col("label").cast("double").alias("label"), F.xxhash64("text").alias("order"))
+    stats = stored(rows.orderBy("order", "label").limit(sample_rows).drop("order"), "quality-sample")
     rows, good = stats.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, rows):
         return RuleEnsemble(math.log((good + 1) / (rows - good + 1)), {})
@@ -112,10 +113,12 @@ def held_out() -> Column:
     return F.coalesce(part == 1, F.lit(False))
 
 
-def _learned(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
-    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    texts = docs.select("doc_id", "text").where(~held_out())
-    return fit_rules(texts.join(known, "doc_id").select("text", "label"))
+def _learned(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> RuleEnsemble:
+    """Learns from at most ``sample_rows`` labels. They are drawn by a hash of their ids before their
+    texts are looked up, so the join broadcasts a bounded table and moves no text."""
+    known = labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("label"))
+    drawn = known.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    return fit_rules(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"), sample_rows)
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
