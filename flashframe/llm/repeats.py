@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flashframe.llm.tables import stored
 from flashframe.scratch import task_count
 from flashframe.sources.tables import read_table
 
@@ -155,22 +156,20 @@ def _pieces(text: bytes, run: int, frequent: bool) -> Iterator[tuple[int, int, i
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around repeated anchors. What a task has seen before, in an earlier place, comes without its bytes."""
+    """The text around repeated anchors. What a batch held before, in an earlier place, comes without its bytes."""
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [], [], [])
-        seen: set[tuple[int, bytes]] = set()
+        first: dict[tuple[int, bytes], tuple[int, int]] = {}
         for i in np.lexsort((batch["key"].to_numpy(), batch["doc_id"].to_numpy())).tolist():
             doc_id, key, text, spots = (batch[c][i].as_py() for c in ("doc_id", "key", "text", "spots"))
             text = text.encode()
-            if batch["copy"][i].as_py():
-                for column, value in zip(columns, (0, doc_id, key, 0, len(text) - WINDOW + 1, None)):
-                    column.append(value)
-                continue
             for spot in sorted(spots, key=lambda s: s["run"]):
                 for bucket, start, count in _pieces(text, spot["run"], spot["frequent"]):
                     part = (bucket, text[start : start + count + WINDOW - 1])
-                    row = (bucket, doc_id, key, start, count, None if part in seen else part[1])
-                    seen.add(part)
+                    if first.get(part) == (key, start):
+                        continue  # the same document, delivered again
+                    row = (bucket, doc_id, key, start, count, None if part in first else part[1])
+                    first.setdefault(part, (key, start))
                     for column, value in zip(columns, row):
                         column.append(value)
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -181,17 +180,19 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _to_sort(rows: pa.Table, own: np.ndarray, spans: list[tuple]) -> tuple[np.ndarray, list[bytes]]:
     """The pieces, oldest first, that differ from all others in their bucket but are not alone in it.
 
-    A piece equal to an older one is a later copy as a whole and is added to ``spans``.
+    A piece equal to an older one is a later copy as a whole and is added to ``spans``, unless it is the
+    same place of a document that was delivered repeatedly.
     """
     doc_ids, keys, starts, counts, buckets = (rows[c].to_numpy() for c in ("doc_id", "key", "start", "count", "bucket"))
     own = own[np.lexsort((starts[own], keys[own], doc_ids[own]))]
     parts = rows["part"].take(pa.array(own)).to_pylist()
-    seen = set()
-    new = np.ones(len(own), bool)
-    for i, piece in enumerate(zip(buckets[own].tolist(), parts)):
-        new[i] = piece not in seen
-        seen.add(piece)
-    copies, own = own[~new], own[new]
+    first: dict[tuple[int, bytes], tuple[int, int]] = {}
+    new, later = np.ones(len(own), bool), np.zeros(len(own), bool)
+    places = zip(keys[own].tolist(), starts[own].tolist())
+    for i, (piece, place) in enumerate(zip(zip(buckets[own].tolist(), parts), places)):
+        new[i] = piece not in first
+        later[i] = first.setdefault(piece, place) != place
+    copies, own = own[later], own[new]
     spans.append((keys[copies], starts[copies], (starts + counts)[copies]))
     _, place, pieces = np.unique(buckets[own], return_inverse=True, return_counts=True)
     several = pieces[place] > 1
@@ -250,12 +251,12 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
 
 
 def _copies(docs: DataFrame) -> DataFrame:
-    """Keys (``copied``) of documents whose whole text is that of an earlier one."""
-    text = F.struct(F.xxhash64("text"), F.crc32(F.col("text").cast("binary")), F.octet_length("text"))
+    """Keys (``copied``) and ``bytes`` of documents whose whole text is that of an earlier one."""
+    text = F.struct(F.xxhash64("text"), F.crc32(F.col("text").cast("binary")), F.octet_length("text").alias("bytes"))
     age = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), document_key().alias("key"))
     rows = docs.select(text.alias("same"), age.alias("age")).where(F.octet_length("text") >= WINDOW).distinct()
     oldest = rows.groupBy(F.col("same").alias("first_same")).agg(F.min("age").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(oldest, F.col("same") == F.col("first_same")).where("age > first").select(F.col("age.key").alias("copied"))
+    return rows.join(oldest, F.col("same") == F.col("first_same")).where("age > first").select(F.col("age.key").alias("copied"), "same.bytes")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -265,15 +266,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Returns ``of`` (a :func:`document_key`) and ``spans``, an array of ``start, stop``, which may overlap, for
     documents that have any. Every window of every text is judged on the text as given.
     """
-    plain = docs.select(document_key().alias("key"), "text").where(F.octet_length("text") >= WINDOW)
-    anchors = plain.mapInArrow(_anchors, "anchor bigint, key bigint, run bigint")
+    # Copies of whole documents go as they are; only what differs from all earlier texts is searched.
+    copies = stored(_copies(docs), "copies")
+    texts = keyed_documents(docs)
+    different = texts.join(copies.hint("shuffle_hash"), F.col("key") == F.col("copied"), "left_anti")
+    anchors = different.mapInArrow(_anchors, "anchor bigint, key bigint, run bigint")
     counts = anchors.groupBy(F.col("anchor").alias("same")).count().where("count > 1")
     found = anchors.join(counts, F.col("anchor") == F.col("same"))
     spot = F.struct("run", (F.col("count") > FREQUENT).alias("frequent"))
     spots = found.groupBy(F.col("key").alias("of")).agg(F.collect_set(spot).alias("spots"))
-    texts = keyed_documents(docs)
-    near = texts.join(spots, F.col("key") == F.col("of")).join(_copies(docs), F.col("key") == F.col("copied"), "left")
-    near = near.select("doc_id", "key", "text", "spots", F.col("copied").isNotNull().alias("copy"))
+    near = texts.join(spots, F.col("key") == F.col("of")).select("doc_id", "key", "text", "spots")
     pieces = near.mapInArrow(
         _surroundings, "bucket bigint, doc_id bigint, key bigint, start bigint, count bigint, part binary"
     )
@@ -281,7 +283,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     bucket = F.when(F.col("part").isNull(), F.xxhash64("key", "start")).otherwise(F.col("bucket"))
     dealt = pieces.withColumn("bucket", bucket).repartition(task_count(docs.sparkSession), "bucket")
     spans = dealt.sortWithinPartitions("bucket").mapInArrow(_sorted_buckets, "key bigint, start bigint, stop bigint")
-    return spans.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    whole = copies.select("copied", F.lit(0).cast("bigint"), F.col("bytes").cast("bigint"))
+    return spans.union(whole).groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def _kept(texts: pa.Array, spans: pa.Array) -> pa.Array:

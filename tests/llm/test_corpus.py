@@ -57,9 +57,10 @@ def test_encoding_round_trip(docs):
 @pytest.mark.parametrize("frequent", [1, 50_000])
 def test_repeated_bytes_match_brute_force(docs, frequent, monkeypatch):
     monkeypatch.setattr(repeats, "FREQUENT", frequent)
-    rows = docs.where("doc_id IS NOT NULL").distinct()
+    rows = docs.where("doc_id IS NOT NULL")
+    rows = rows.union(rows.where("doc_id > 3"))  # delivered twice
     seen, expected = set(), {}
-    for r in sorted(rows.collect()):
+    for r in sorted(set(rows.collect())):
         raw = (r.text or "").encode()
         gone = np.zeros(len(raw), bool)
         for at in range(len(raw) - 99):
