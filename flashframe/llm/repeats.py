@@ -269,7 +269,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Copies of whole documents go as they are; only what differs from all earlier texts is searched.
     copies = stored(_copies(docs), "copies")
     texts = keyed_documents(docs)
-    different = texts.join(copies.hint("shuffle_hash"), F.col("key") == F.col("copied"), "left_anti")
+    # An outer join, as an anti join would move below the shuffle of the texts, which then could not be shared.
+    marked = texts.join(copies.select("copied").hint("shuffle_hash"), F.col("key") == F.col("copied"), "left")
+    different = marked.where("copied IS NULL").select("doc_id", "key", "text")
     anchors = different.mapInArrow(_anchors, "anchor bigint, key bigint, run bigint")
     counts = anchors.groupBy(F.col("anchor").alias("same")).count().where("count > 1")
     found = anchors.join(counts, F.col("anchor") == F.col("same"))
