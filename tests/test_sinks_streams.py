@@ -73,6 +73,20 @@ def test_stream_is_exactly_once_across_restarts(spark, scratch_dir):
     assert sorted(r.energy for r in rows) == [1e-15, 1e-15, 2e-15]
 
 
+def test_replayed_batches_add_nothing(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "replay")
+    landing = f"{root}/landing"
+    for i, name in enumerate(["a.ene.csv", "b.ene.csv"]):
+        _land(landing, name, "ts_date,energy\n2024-06-09 21:00:00,1e-15\n", 1_700_000_000 + 100 * i)
+    for checkpoint in ("first", "second"):  # a new checkpoint numbers and reads the same batches again
+        shown = EN.preview(EN.energy_stream(spark, landing), f"{root}/{checkpoint}/p", f"{root}/shown", available_now=True)
+        logged = EN.progress_log(EN.energy_files(spark, landing), f"{root}/{checkpoint}/l", f"{root}/log", available_now=True)
+        assert EN.stop_after(shown, 120) and EN.stop_after(logged, 120)
+    assert spark.read.parquet(f"{root}/shown").count() == 2
+    log = spark.read.parquet(f"{root}/log").orderBy("file_order").collect()
+    assert [(r.file_order, r.file_name, r.input_rows) for r in log] == [(1, "a.ene.csv", 1), (2, "b.ene.csv", 1)]
+
+
 def test_checkpoint_must_be_apart():
     import pytest
 
