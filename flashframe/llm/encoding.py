@@ -12,22 +12,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashframe.llm.lexicon import Lexicon, compile_lexicon
 from flashframe.llm.tables import shared_file
-from flashframe.llm.vocabulary import PIECES, Vocabulary, vocabulary_file
+from flashframe.llm.vocabulary import Vocabulary, splitter, vocabulary_file
 from flashframe.sources.tables import read_table
 
 #: Different words that a process remembers before it starts afresh.
 REMEMBERED = 200_000
+#: Bytes of the longest word in a lexicon.
+LONGEST = 64
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    find = regex.compile(PIECES).findall
+    find = splitter()
     counts: Counter[str] = Counter()
     flush = lambda: pa.RecordBatch.from_pydict(
         {"word": pa.array(counts.keys(), pa.string()), "times": pa.array(counts.values(), pa.int64())}
@@ -42,10 +44,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, words: int) -> list[str]:
-    """The ``words`` most frequent words of all texts of ``docs``, ties in alphabetical order."""
+    """Words that occur at least once in ``words`` bytes of all texts of ``docs``, so at most ``words``."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counted = docs.select("text").mapInArrow(_word_counts, "word string, times bigint")
-    total = counted.groupBy("word").agg(F.sum("times").alias("times"))
-    return [r["word"] for r in total.orderBy(F.desc("times"), "word").limit(words).collect()]
+    total = counted.where(F.octet_length("word") <= LONGEST).groupBy("word").agg(F.sum("times").alias("times"))
+    return [r["word"] for r in total.where(F.col("times") >= size / words).select("word").collect()]
 
 
 class Encoder:
@@ -53,7 +56,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
         self.lexicon, self.merge, self.ids = lexicon, vocabulary.encoder(), {}
-        self.find = regex.compile(PIECES).findall
+        self.find = splitter()
         self.special = {t: np.array([i], "<i4").tobytes() for t, i in vocabulary.special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
@@ -94,26 +97,29 @@ def decoding(ids: Column, vocabulary: bytes) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Vocabulary(vocabulary).bytes_of
-        table = [known.get(i, b"") for i in range(max(known) + 1)]
+        tokens = [*(known.get(i, b"") for i in range(max(known) + 1)), b""]  # the last for unknown ids
+        table, sizes = pa.array(tokens, pa.large_binary()), np.array([len(t) for t in tokens])
         for lists in batches:
-            texts = []
-            for own in lists:
-                numbers = own.values.to_pylist() if own.is_valid else None
-                try:
-                    joined = None if numbers is None else b"".join([table[i] for i in numbers])
-                except (IndexError, TypeError):
-                    joined = b"".join([known.get(i, b"") for i in numbers])
-                texts.append(None if joined is None else joined.decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
+            ids = lists.flatten().fill_null(-1).to_numpy()
+            ids = np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)
+            # The tokens' bytes lie one after the other, so that texts are stretches of them.
+            stops = np.r_[0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]
+            ends = pa.py_buffer(np.r_[0, np.cumsum(sizes[ids])][stops].astype(np.int64))
+            joined = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, ends, table.take(pa.array(ids)).buffers()[2]])
+            try:
+                texts = joined.cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.as_py().decode("utf-8", "replace") for t in joined], pa.string())
+            yield pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string()))
 
     return F.arrow_udf(decode, "string")(ids)
 
 
-def encoded(docs: DataFrame, vocabulary: bytes, words: int = 65_536) -> DataFrame:
+def encoded(docs: DataFrame, vocabulary: bytes, words: int = 2**20) -> DataFrame:
     """Adds ``ids``, the tokens of ``text``, to ``docs``, replacing a column of that name.
 
-    The lexicon holds the ``words`` most frequent words of all texts; it changes the speed, not the
-    ids. Null and empty texts have no ids, repeated rows stay, and an empty table gives none.
+    The lexicon holds the :func:`frequent_words` of all texts; it changes the speed, not the ids.
+    Null and empty texts have no ids, repeated rows stay, and an empty table gives none.
     """
     merge = Vocabulary(vocabulary).encoder()
     special = set(Vocabulary(vocabulary).special)

@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
+import re
 from collections.abc import Callable
 
+import regex
+
 #: How the byte-level tokenizer splits a text into the pieces that merges never cross.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+PIECES = _PATTERN.format(L=r"\p{L}", N=r"\p{N}", S=r"\s")
+
+
+@functools.cache
+def splitter() -> Callable[[str], list[str]]:
+    """Splits a text by :data:`PIECES`.
+
+    ``re`` is twice as fast as ``regex`` but knows no letters or numbers as such, so it gets them as ranges.
+    These end at U+FFFF; texts with characters beyond take the slower way.
+    """
+    low = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def ranges(kind: str) -> str:
+        runs = [m.span() for m in regex.finditer(f"{kind}+", low)]
+        return "".join(f"{re.escape(low[a])}-{re.escape(low[b - 1])}" for a, b in runs)
+
+    slow = regex.compile(PIECES).findall
+    fast = re.compile(_PATTERN.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s"))).findall
+    beyond = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: slow(text) if not text.isascii() and beyond(text) else fast(text)
 
 
 class Vocabulary:

@@ -7,10 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from flashframe.llm import chat, encoding, language, nearest, packing, quality, repeats, sharding, simhash, similar
-from flashframe.llm.vocabulary import vocabulary_file
+from flashframe.llm.vocabulary import PIECES, Vocabulary, splitter, vocabulary_file
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string"
 LINE = "This line of one hundred and more characters was made up for the test, and several documents hold it in full."
@@ -44,16 +45,30 @@ def test_packing_places_every_token_once(docs):
     assert sum(r.length for r in rows) == sum(len(texts[r.doc_id]) for r in docs.collect())
 
 
-def test_encoding_round_trip(docs):
+@pytest.mark.parametrize("words", [5, 2**20])
+def test_encoding_round_trip(docs, words):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = encoding.encoded(docs, vocabulary_file(), words=5)
+    ids = encoding.encoded(docs, vocabulary_file(), words)
     for r in ids.withColumn("back", encoding.decoding(F.col("ids"), vocabulary_file())).collect():
         assert r.ids == own.encode(r.text or "", add_special_tokens=False).ids
         assert r.back == (r.text or "")
 
 
+def test_decoding_of_odd_ids(spark):
+    rows = spark.createDataFrame([(1, [0, None, 10**6, -1]), (2, None), (3, []), (4, [128 + 60])], "n int, ids array<int>")
+    back = {r.n: r.back for r in rows.select("n", encoding.decoding(F.col("ids"), vocabulary_file()).alias("back")).collect()}
+    known = Vocabulary(vocabulary_file()).bytes_of
+    assert back == {1: known[0].decode(), 2: None, 3: "", 4: known[188].decode("utf-8", "replace")}
+
+
+def test_pieces_of_all_characters():
+    text = "".join(f"{chr(c)}a {chr(c)}1{chr(c)} " for c in range(0x11000) if not 0xD800 <= c < 0xE000)
+    for part in (text[: text.index(chr(0x10000))], text):
+        assert splitter()(part) == regex.findall(PIECES, part)
+
+
 @pytest.mark.parametrize("frequent", [1, 50_000])
 def test_repeated_bytes_match_brute_force(docs, frequent, monkeypatch):
     monkeypatch.setattr(repeats, "FREQUENT", frequent)
