@@ -83,10 +83,18 @@ def similar_pairs(x: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: fl
     far, same = np.sqrt(2 - 2 * cosine), left is right
     one, one_children = _tree(x, left)
     two, two_children = (one, one_children) if same else _tree(x, right)
-    todo = []
-    top_b = np.arange(len(two[0].sizes))
-    for at in range(len(one[0].sizes)):
-        todo.append((0, np.full(len(top_b), at), top_b)) if not same else todo.append((0, np.full(len(top_b) - at, at), top_b[at:]))
+    # The top balls meet as blocks of a matrix, and only pairs that may hold links are walked down.
+    for at in range(0, len(one[0].sizes), 256):
+        apart = np.sqrt(np.maximum(0, 2 - 2 * x[one[0].centres[at : at + 256]] @ x[two[0].centres].T))
+        a, b = np.nonzero(apart - one[0].reach[at : at + 256, None] - two[0].reach <= far + 1e-6)
+        met = (at + a <= b) | (not same)
+        yield from _descent(x, (one, one_children), (two, two_children), at + a[met], b[met], cosine)
+
+
+def _descent(x: np.ndarray, left: tuple, right: tuple, a: np.ndarray, b: np.ndarray, cosine: float):
+    """The similar pairs, as :func:`similar_pairs` yields them, below the pairs ``a, b`` of top balls of two trees."""
+    (one, one_children), (two, two_children) = left, right
+    far, same, todo = np.sqrt(2 - 2 * cosine), left[0] is right[0], [(0, a, b)]
     while todo:
         level, a, b = todo.pop()
         if len(a) > 50_000:
@@ -111,7 +119,6 @@ def similar_pairs(x: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: fl
         if len(a):
             todo.append((level + 1, a, b))
 
-
 def _links(width: int, cosine: float):
     def links(group: pa.Table) -> pa.Table:
         key, copies = group["key"].to_numpy(), group["copies"].to_numpy()
