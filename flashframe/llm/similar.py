@@ -119,6 +119,7 @@ def _descent(x: np.ndarray, left: tuple, right: tuple, a: np.ndarray, b: np.ndar
         if len(a):
             todo.append((level + 1, a, b))
 
+
 def _links(width: int, cosine: float):
     def links(group: pa.Table) -> pa.Table:
         key, copies = group["key"].to_numpy(), group["copies"].to_numpy()
