@@ -287,18 +287,35 @@ def labelled_squared_silhouette(labelled: DataFrame, label: str = "cluster") ->
 # --- the clustering job -----------------------------------------------------------------------
 
 
-def cluster_job(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Cleans the stored coordinates, fits 12 clusters, appends the labelled points to
-    ``cluster_analysis``, writes the silhouette curve for k = 2..23 and the best k, and returns
-    the labelled points ``lon, lat, cluster``. :func:`elbow_curve` gives the SSE curve on demand.
+@dataclass
+class ClusterRun:
+    """What one run of the clustering job found; ``best_k`` may serve as ``k`` of the next run."""
+
+    labels: DataFrame  # lon, lat, cluster
+    scores: dict[int, float]  # silhouette by k
+    best_k: int | None  # None if no k has a score
+
+
+def clustering_run(spark: SparkSession, tables_dir: str, workspace: str, k: int = PIPELINE_K,
+                   ks: Sequence[int] = SWEEP_KS) -> ClusterRun:
+    """Cleans the stored coordinates, fits ``k`` clusters and scores every k of ``ks`` by silhouette.
+
+    In ``workspace``, the labelled points are appended to the table ``cluster_analysis``, and ``silhouette_curve`` and
+    ``best_k`` are replaced. :func:`elbow_curve` gives the SSE curve on demand.
     """
     from flashframe.sinks import files as SK
 
-    workspace = workspace or scratch_path(spark, "clustering")
-    res = fit_points(model_points(spark, tables_dir), PIPELINE_K)
+    res = fit_points(model_points(spark, tables_dir), k)
     labelled = res.labels().select(F.col("x").alias("lon"), F.col("y").alias("lat"), "cluster")
     SK.append_table(labelled, f"{workspace}/cluster_analysis")
-    sweep = silhouette_sweep(res.points, SWEEP_KS)
+    sweep = silhouette_sweep(res.points, ks)
     sweep.curve.select("k", "silhouette_coefficient").write.mode("overwrite").parquet(f"{workspace}/silhouette_curve")
-    pick_best_k(spark.read.parquet(f"{workspace}/silhouette_curve")).write.mode("overwrite").parquet(f"{workspace}/best_k")
-    return spark.read.parquet(f"{workspace}/cluster_analysis")
+    curve = spark.read.parquet(f"{workspace}/silhouette_curve")
+    pick_best_k(curve).write.mode("overwrite").parquet(f"{workspace}/best_k")
+    best = spark.read.parquet(f"{workspace}/best_k").first()
+    return ClusterRun(labelled, {r["k"]: r["silhouette_coefficient"] for r in curve.collect()}, best["k"] if best else None)
+
+
+def cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled points ``lon, lat, cluster`` of one :func:`clustering_run` with 12 clusters."""
+    return clustering_run(spark, tables_dir, scratch_path(spark, "clustering")).labels

@@ -156,3 +156,14 @@ def test_fits_on_stored_tables_obey_the_laws(spark):
         means = np.array([P[lab == j].mean(0) for j in range(lab.max() + 1)])
         assert list(means[:, 0]) == sorted(means[:, 0])
         check_laws(P, means, lab)
+
+
+def test_clustering_runs_append_and_return_their_own_rows(spark, scratch_dir):
+    from helpers import data_dir
+
+    workspace = f"{scratch_dir}/clustering"
+    first = C.clustering_run(spark, data_dir("sf0.001"), workspace, k=2, ks=(2, 3))
+    second = C.clustering_run(spark, data_dir("sf0.001"), workspace, k=first.best_k, ks=(2, 3))
+    assert set(first.scores) == {2, 3} and first.scores[first.best_k] == max(first.scores.values())
+    assert second.labels.select("cluster").distinct().count() == first.best_k
+    assert spark.read.parquet(f"{workspace}/cluster_analysis").count() == first.labels.count() + second.labels.count()

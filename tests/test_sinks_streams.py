@@ -148,3 +148,47 @@ def test_hourly_ingest_rerun_changes_nothing(spark, scratch_dir):
     with pytest.raises(pipelines.BadGranuleError):
         pipelines.etl_hour(spark, listing, payloads, fresh, _hour_of(bad))
     assert not os.path.exists(fresh)
+
+
+@pytest.mark.parametrize("step", ["join_on_time", "to_table", "overwrite_parquet", "move_files"])
+def test_stopped_load_is_repeated_without_duplicates(spark, scratch_dir, monkeypatch, step):
+    from flashframe.plans import incremental as INC
+
+    root = os.path.join(scratch_dir, f"stopped_{step}")
+    landing, state = f"{root}/landing", f"{root}/state"
+    load = lambda: INC.load_run(spark, landing, state, f"{root}/archive")
+
+    def land(granule, second):
+        for series, header in (("ene", "energy"), ("lat", "lat"), ("lon", "lon")):
+            _land(landing, f"{granule}.{series}.csv", f"ts_date,{header}\n2024-06-09 21:00:0{second},1.0\n", 1_700_000_000 + second)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    land("a", 1)
+    with monkeypatch.context() as patched:
+        module = next(m for m in (INC.S, INC.EN, INC.SK) if hasattr(m, step))
+        patched.setattr(module, step, stop)
+        with pytest.raises(InterruptedError):
+            load()
+    load()
+    land("a", 1)  # lands again: archived, not loaded
+    land("b", 1)  # at the same time, so that its coordinates meet the earlier ones
+    assert sorted(r.file_name for r in load().collect()) == ["b.ene.csv", "b.lat.csv", "b.lon.csv"]
+    assert os.listdir(landing) == []
+    assert INC.ledger(spark, state).count() == 6
+    assert spark.read.parquet(f"{state}/geo").count() == 4
+    assert spark.read.parquet(f"{state}/energy").count() == 2
+
+
+def test_series_files_keep_stored_order(spark, scratch_dir):
+    import pyarrow.parquet as pq
+    from helpers import data_dir
+
+    folder = os.path.join(scratch_dir, "stored_order")
+    L.stored_series_to_csv(spark, data_dir("sf0.001"), folder)
+    stored = pq.read_table(os.path.join(data_dir("sf0.001"), "flash_lat.parquet")).to_pandas()
+    name = stored["source_file"].value_counts().index[0]
+    with open(os.path.join(folder, name)) as file:
+        written = [line.strip().split(",")[1] for line in file][1:]
+    assert [float(v or "nan") for v in written] == pytest.approx(list(stored[stored["source_file"] == name]["lat"]), nan_ok=True)
