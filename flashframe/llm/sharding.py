@@ -2,7 +2,8 @@
 
 The corpus is split in two at the weighted median of its widest metadata dimension, each half
 again, until there are as many leaves as shards. Documents of like language, source and size so
-lie together, and every shard gets its share of the bytes.
+lie together, and every shard gets its share of the bytes. Copies of a text have one position,
+whatever languages and sources they come from.
 """
 
 from __future__ import annotations
@@ -28,6 +29,18 @@ def _dimensions() -> dict[str, Column]:
     return {"size": (F.log2(F.col("size").cast("double")) * 2**7).cast("long"), "lang": spread("lang"), "source": spread("source")}
 
 
+def _copies_together(rows: DataFrame) -> DataFrame:
+    """``rows`` with the copies of each text (``same``) moved to the least position that any of them has."""
+    moved = ["on_lang", "on_source"]  # copies are of one size
+    least = [F.min(c).alias(f"least_{c}") for c in moved]
+    apart = F.lit(False)
+    for c in moved:
+        apart |= F.min(c) < F.max(c)
+    spread = rows.groupBy(F.col("same").alias("of")).agg(*least, apart.alias("apart")).where("apart")
+    joined = rows.join(spread, F.col("same") == F.col("of"), "left")
+    return joined.withColumns({c: F.coalesce(f"least_{c}", c) for c in moved}).select(*rows.columns)
+
+
 def _weighted_cuts(rows: DataFrame, shares: dict[int, float], slack: float) -> dict[int, int]:
     """For each node, the ``key`` below which lies the given share of its bytes.
 
@@ -82,16 +95,15 @@ def sharded(docs: DataFrame, shards: int = 8, slack: float = 0.002) -> DataFrame
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        (
-            F.shiftrightunsigned(F.xxhash64("text"), 64 - TEXT) * 2**ROW
-            + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ROW)
-        ).alias("tie"),
+        F.xxhash64("text").alias("same"),
         "lang",
         "source",
     )
     places = _dimensions()
     on = narrow.withColumns({f"on_{d}": c for d, c in places.items()}).drop("lang", "source")
-    rows = stored(on, "shard-keys").withColumn("node", F.lit(0))
+    tie = F.shiftrightunsigned("same", 64 - TEXT) * 2**ROW + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ROW)
+    together = _copies_together(stored(on, "shard-places")).withColumn("tie", tie).drop("same")
+    rows = stored(together, "shard-keys").withColumn("node", F.lit(0))
     leaves = {0: shards}  # a node is named by the first shard it becomes; with how many it becomes
     while any(count > 1 for count in leaves.values()):
         widths = [(F.max(f"on_{d}") - F.min(f"on_{d}")).alias(d) for d in places]

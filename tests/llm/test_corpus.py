@@ -160,6 +160,15 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) < 0.06 * max(sizes.values())
 
 
+def test_copies_from_different_sources_share_a_shard(spark):
+    rows = [(i, f"{i % 701} " + "w" * (i % 701 % 90), "en" if i % 3 else "de", f"s{i % 5}") for i in range(2103)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    shards = defaultdict(set)
+    for r in sharding.sharded(table, 8, slack=0.02).collect():
+        shards[r.text_crc32].add(r.shard)
+    assert len(shards) == 701 and all(len(s) == 1 for s in shards.values())
+
+
 def test_every_participant_takes_the_assistants_place(spark):
     # Chat turns made up for the test.
     turns = [(1, 0, "ann", "Hi"), (1, 1, "bob", "Hello"), (1, 1, "bob", "Hello"), (1, 2, "system", None), (2, None, None, "?")]
