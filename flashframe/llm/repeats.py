@@ -10,6 +10,7 @@ cover) once, and these ranks settle the order of all others however long they ag
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from flashframe.sources.tables import read_table
 
 WINDOW, ANCHOR = 100, 20
 REACH = WINDOW - ANCHOR + 1  # anchors that begin in a window
-#: An anchor with more occurrences is dealt by the text that each eight neighbouring windows share.
+#: An anchor with more occurrences is dealt by the text that each eight neighbouring windows share, and
+#: where as many share that too, by whole windows.
 FREQUENT, NEIGHBOURS = 50_000, 8
+#: Windows of frequent anchors that a task remembers at once.
+REMEMBERED = 2**18
 #: Text that is sorted at once, give or take a bucket.
 SORTED_BYTES = 2_000_000
 #: Windows whose anchors are looked for at once; their places fit in 24 bits.
@@ -155,11 +159,36 @@ def _pieces(text: bytes, run: int, frequent: bool) -> Iterator[tuple[int, int, i
         start, left = start + count, left - count
 
 
+def _shared_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pieces around frequent anchors go to each bucket."""
+    for batch in batches:
+        buckets = []
+        for text, spots in zip(batch["text"], batch["spots"]):
+            raw = text.as_py().encode()
+            buckets += [b for s in spots.as_py() if s["frequent"] for b, _, _ in _pieces(raw, s["run"], True)]
+        found, pieces = np.unique(np.array(buckets, np.int64), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"shared": found, "pieces": pieces})
+
+
+def _stretches(text: bytes, start: int, count: int, seen: set[bytes]) -> Iterator[tuple[int, int, bool]]:
+    """First window, number of windows, and whether they are in ``seen``, to which the others are added."""
+    known = []
+    for at in range(start, start + count):
+        window = text[at : at + WINDOW]
+        known.append(window in seen)
+        seen.add(window)
+    for old, stretch in groupby(known):
+        count = len(list(stretch))
+        yield start, count, old
+        start += count
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around repeated anchors. What a batch held before, in an earlier place, comes without its bytes."""
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [], [], [])
         first: dict[tuple[int, bytes], tuple[int, int]] = {}
+        seen: set[bytes] = set()
         for i in np.lexsort((batch["key"].to_numpy(), batch["doc_id"].to_numpy())).tolist():
             doc_id, key, text, spots = (batch[c][i].as_py() for c in ("doc_id", "key", "text", "spots"))
             text = text.encode()
@@ -168,10 +197,16 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     part = (bucket, text[start : start + count + WINDOW - 1])
                     if first.get(part) == (key, start):
                         continue  # the same document, delivered again
-                    row = (bucket, doc_id, key, start, count, None if part in first else part[1])
+                    stretches = [(start, count, part in first)]
+                    if spot["frequent"] and part not in first:
+                        if len(seen) > REMEMBERED:
+                            seen.clear()
+                        stretches = _stretches(text, start, count, seen)
                     first.setdefault(part, (key, start))
-                    for column, value in zip(columns, row):
-                        column.append(value)
+                    for begin, windows, old in stretches:
+                        row = (bucket, doc_id, key, begin, windows, None if old else text[begin : begin + windows + WINDOW - 1])
+                        for column, value in zip(columns, row):
+                            column.append(value)
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         names = ["bucket", "doc_id", "key", "start", "count", "part"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -259,6 +294,34 @@ def _copies(docs: DataFrame) -> DataFrame:
     return rows.join(oldest, F.col("same") == F.col("first_same")).where("age > first").select(F.col("age.key").alias("copied"), "same.bytes")
 
 
+def _dealt_pieces(near: DataFrame) -> DataFrame:
+    """The text around the ``spots`` of ``near``, with the bucket in which each piece meets its equals.
+
+    Where a passage begins or ends, the text that neighbouring windows share can be the same in most documents while
+    the bytes beside it differ. Pieces of such a text are cut into single windows, each with a bucket of its own.
+    Windows that a task has just sent are told to be copies, so a common one comes to its bucket about once a batch.
+    """
+    frequent = near.where(F.exists("spots", lambda s: s["frequent"])).mapInArrow(_shared_texts, "shared bigint, pieces bigint")
+    crowded = frequent.groupBy("shared").agg(F.sum("pieces").alias("pieces")).where(F.col("pieces") > FREQUENT).select("shared")
+    pieces = near.mapInArrow(
+        _surroundings, "bucket bigint, doc_id bigint, key bigint, start bigint, count bigint, part binary"
+    )
+    cut = F.col("shared").isNotNull() & F.col("part").isNotNull()
+    nth = F.explode(F.when(cut, F.sequence(F.lit(0).cast("bigint"), F.col("count") - 1)).otherwise(F.array(F.lit(0).cast("bigint"))))
+    rows = pieces.join(F.broadcast(crowded), F.col("bucket") == F.col("shared"), "left").withColumn("cut", cut).withColumn("nth", nth)
+    window = F.substring("part", F.col("nth").cast("int") + 1, F.lit(WINDOW))
+    # Pieces known to be later copies need no sorting and go anywhere.
+    bucket = F.when(F.col("part").isNull(), F.xxhash64("key", "start")).when(F.col("cut"), F.xxhash64(window)).otherwise(F.col("bucket"))
+    return rows.select(
+        bucket.alias("bucket"),
+        "doc_id",
+        "key",
+        (F.col("start") + F.col("nth")).alias("start"),
+        F.when(F.col("cut"), 1).otherwise(F.col("count")).alias("count"),
+        F.when(F.col("cut"), window).otherwise(F.col("part")).alias("part"),
+    )
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes of ``docs`` (``doc_id, text``) covered by a 100-byte window that also starts earlier.
 
@@ -278,12 +341,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spot = F.struct("run", (F.col("count") > FREQUENT).alias("frequent"))
     spots = found.groupBy(F.col("key").alias("of")).agg(F.collect_set(spot).alias("spots"))
     near = texts.join(spots, F.col("key") == F.col("of")).select("doc_id", "key", "text", "spots")
-    pieces = near.mapInArrow(
-        _surroundings, "bucket bigint, doc_id bigint, key bigint, start bigint, count bigint, part binary"
-    )
-    # Pieces known to be later copies need no sorting and go anywhere.
-    bucket = F.when(F.col("part").isNull(), F.xxhash64("key", "start")).otherwise(F.col("bucket"))
-    dealt = pieces.withColumn("bucket", bucket).repartition(task_count(docs.sparkSession), "bucket")
+    dealt = _dealt_pieces(near).repartition(task_count(docs.sparkSession), "bucket")
     spans = dealt.sortWithinPartitions("bucket").mapInArrow(_sorted_buckets, "key bigint, start bigint, stop bigint")
     whole = copies.select("copied", F.lit(0).cast("bigint"), F.col("bytes").cast("bigint"))
     return spans.union(whole).groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

@@ -3,9 +3,10 @@
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -87,6 +88,19 @@ def test_repeated_bytes_match_brute_force(docs, frequent, monkeypatch):
     assert {r.doc_id: r.kept for r in kept.collect()} == expected
 
 
+def test_a_passage_of_most_documents_fills_no_bucket(spark, monkeypatch):
+    def bucket_sizes(batches):
+        sizes = Counter(b for batch in batches for b in batch["bucket"].to_pylist())
+        yield pa.RecordBatch.from_pydict({"key": list(sizes), "start": list(sizes.values()), "stop": [0] * len(sizes)})
+
+    monkeypatch.setattr(repeats, "FREQUENT", 50)
+    monkeypatch.setattr(repeats, "_sorted_buckets", bucket_sizes)
+    words = [hashlib.sha256(b"%d" % i).hexdigest() * 2 for i in range(400)]
+    rows = spark.createDataFrame([(i, w + LINE + w[::-1]) for i, w in enumerate(words)], "doc_id bigint, text string")
+    sizes = [s.start for r in repeats.repeated_spans(rows).collect() for s in r.spans]
+    assert sizes and max(sizes) <= 50
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**63, 40)
