@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flashframe.llm.tables import stored
 from flashframe.sources.tables import read_table
 
 #: Turns rendered into one row; longer conversations go on in further parts.
@@ -26,6 +27,25 @@ def _rendered(turn: Column, viewer: Column) -> Column:
     )
 
 
+def _in_parts(said: DataFrame) -> DataFrame:
+    """Adds ``part``: turns in their order, ``TURNS_PER_PART`` to a part of each conversation.
+
+    All turns are sorted at once, so that a long conversation is spread over many tasks whatever its turn
+    numbers are. Each task's stretch of a long conversation is then told how many turns come before it.
+    """
+    order = ["conv_id", F.col("turn").isNull(), "turn", "speaker", "text"]
+    rows = stored(said.orderBy(*order).withColumn("at", F.monotonically_increasing_id()), "turns")
+    task = F.shiftright("at", 33)  # the id's upper bits; the lower ones count a task's rows
+    stretches = rows.groupBy(F.col("conv_id").alias("of"), task.alias("task")).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    whole = Window.partitionBy("of")
+    before = F.sum("n").over(whole.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    long = stretches.select("of", "task", "first", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(whole).alias("all"))
+    long = long.where(F.col("all") > TURNS_PER_PART)
+    joined = rows.join(long, F.col("conv_id").eqNullSafe(F.col("of")) & (task == F.col("task")), "left")
+    number = F.coalesce(F.col("at") - F.col("first") + F.col("before"), F.lit(0))
+    return joined.select(*said.columns, F.floor(number / TURNS_PER_PART).cast("long").alias("part"))
+
+
 def rotated(turns: DataFrame, speaker: str = "role") -> DataFrame:
     """Renders every conversation of ``turns`` (``conv_id, turn, text`` and the speaker's column)
     once for each participant, who takes the assistant's place.
@@ -38,18 +58,18 @@ def rotated(turns: DataFrame, speaker: str = "role") -> DataFrame:
     Turns are ordered by number, then speaker and text; turns without a number come last. A row that
     repeats another in all four columns is the same turn, delivered twice, and is
     rendered once. A null text is an empty turn, a null speaker a user named ``unknown``.
-    A long conversation is rendered in parts of at most 256 turn numbers, so no row grows with it.
+    A long conversation is rendered in parts of 256 turns, so no row grows with it.
     Other columns are not carried.
     """
     said = turns.select("conv_id", "turn", F.col(speaker).cast("string").alias("speaker"), "text").distinct()
+    said = _in_parts(said)
     people = (
         said.where("speaker IS NOT NULL AND speaker <> 'system'")
         .select(F.col("conv_id").alias("of"), F.col("speaker").alias("assistant"))
         .distinct()
     )
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(2**31)).cast("long")
     turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "text")
-    parts = said.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of")))
     end = "<|im_end|>\n"
     start = F.struct(

@@ -193,6 +193,16 @@ def test_every_participant_takes_the_assistants_place(spark):
         assert learned == [{"ann": "Hi", "bob": "Hello"}[r.assistant] + "<|im_end|>\n"] and r.n_turns == 3
 
 
+def test_long_conversations_are_cut_by_turns_not_numbers(spark):
+    # Chat turns made up for the test: half share a number, half have none.
+    turns = [(c, 3 if i < 400 else None, "ann", f"{i:03}") for c in (1, None) for i in range(800)]
+    rows = chat.rotated(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
+    for conv in (1, None):
+        parts = sorted((r.part, r.n_turns, r.text) for r in rows if r.conv_id == conv)
+        assert [p[:2] for p in parts] == [(0, 256), (1, 256), (2, 256), (3, 32)]
+        assert regex.findall("[0-9]+", "".join(p[2] for p in parts)) == [f"{i:03}" for i in range(800)]
+
+
 def test_models_on_held_out_rows(spark):
     good = [(f"Some plain words, number {i}, in a sentence of {i * 3} parts.", 1, "en") for i in range(60)]
     bad = [(f"BUY!! NOW!! {i} $$$ ###", 0, "xx") for i in range(60)]
