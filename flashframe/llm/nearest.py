@@ -112,7 +112,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, pivots: int = 64) -
     needed = F.arrow_udf(
         _needed_cells(centres, summary, _whole(near["vector"], width), near["vec_id"].to_numpy(), k), "array<bigint>"
     )
-    asked = stored(placed.where("asks").select("vec_id", "vector", F.explode(needed("vec_id", "vector")).alias("cell")), "asked")
+    once = placed.where("asks").select("vec_id", "vector").distinct()  # a row delivered twice is one query
+    asked = stored(once.select("vec_id", "vector", F.explode(needed("vec_id", "vector")).alias("cell")), "asked")
 
     # A cell's vectors and its queries are both cut into tiles; each pair of tiles is one group.
     tiles = {int(c): -(-int(n) // TILE) for c, n in zip(cells["cell"], cells["rows"])}

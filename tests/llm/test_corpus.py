@@ -154,8 +154,9 @@ def test_similar_vectors_match_all_pairs(spark):
 
 def test_nearest_matches_all_pairs(spark):
     rows, vectors = _vectors(spark, 300)
-    x = np.floor(256 * np.array([r[1] for r in rows] + [[0.0] * 8, rows[0][1]]))
-    ids = [*range(300), 301, 303]
+    vectors = vectors.union(vectors.where("vec_id = 50"))  # a query that is delivered twice
+    x = np.floor(256 * np.array([r[1] for r in rows] + [[0.0] * 8, rows[0][1], rows[50][1]]))
+    ids = [*range(300), 301, 303, 50]
     expected = []
     for q in range(0, 300, 50):
         ranked = sorted((-int(x[q] @ x[i]), own) for i, own in enumerate(ids) if own != q)[:5]
