@@ -9,6 +9,7 @@ only pairs within two are compared letter by letter.
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from flashframe.sources.tables import read_table
 CLASSES = 8  # of letters, by their code points
 #: Words of a block that are compared in one task; larger blocks are dealt to several.
 TILE = 8192
+#: Large blocks that are sent to all tasks; more of them meet the words in a shuffle.
+BROADCAST = 100_000
 #: Different words that a task counts before it hands them on.
 COUNTED = 500_000
 
@@ -105,56 +109,67 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.
     return replaced | put_in
 
 
-def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters in rows, sizes, and how often each word has each letter."""
-    raw = [w.encode("latin-1") for w in words.to_pylist()]
-    sizes = np.array([len(w) for w in raw])
-    width = int(sizes.max(initial=0)) + 1
-    rows = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in raw), np.uint8).reshape(-1, width)
-    # Letters whose codes agree in six bits share a column; that never parts words one edit apart.
-    cells = (np.arange(len(raw))[:, None] * 64 + (rows & 63))[rows > 0]
-    return rows, sizes, np.bincount(cells, minlength=64 * len(raw)).reshape(-1, 64).astype(np.float32)
+class _Words:
+    """Rows ``word, n`` with the words' letters one after the other and how often each word has each letter."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.rows = rows.select(["word", "n"])
+        self.letters = np.frombuffer("".join(rows["word"].to_pylist()).encode("latin-1"), np.uint8)
+        self.sizes = pc.utf8_length(rows["word"]).to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # Letters whose codes agree in six bits share a column; that never parts words one edit apart.
+        cells = np.repeat(np.arange(len(rows)) * 64, self.sizes) + (self.letters & 63)
+        self.counts = np.bincount(cells, minlength=64 * len(rows)).reshape(-1, 64).astype(np.float32)
+        self.squares = np.einsum("ij,ij->i", self.counts, self.counts)
+
+    def part(self, start: int, stop: int) -> _Words:
+        part = copy.copy(self)
+        part.rows = self.rows.slice(start, stop - start)
+        for name in ("sizes", "starts", "counts", "squares"):
+            setattr(part, name, getattr(self, name)[start:stop])
+        return part
+
+    def spelt(self, which: np.ndarray, width: int) -> np.ndarray:
+        """The letters of some words in rows, padded with zeros."""
+        column = np.arange(width)
+        at = np.minimum(self.starts[which][:, None] + column, len(self.letters) - 1)
+        return np.where(column < self.sizes[which][:, None], self.letters[at], 0)
+
+    def near(self, others: _Words) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words here and among ``others``, as long or a letter longer, that are one edit apart."""
+        distances = self.squares[:, None] + others.squares - 2 * (self.counts @ others.counts.T)
+        a, b = np.nonzero(distances <= 2)
+        if len(a):
+            width = int(others.sizes[b].max()) + 1
+            same = one_edit_apart(self.spelt(a, width), others.spelt(b, width), self.sizes[a], others.sizes[b])
+            a, b = a[same], b[same]
+        return a, b
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of near words among rows that are sorted by bucket, the bucket's own words first."""
-    bucket, home, arrays = None, [], None
+    bucket, own = None, []
     for batch in batches:
-        keys = batch["bucket"].to_numpy()
+        words, keys = _Words(batch), batch["bucket"].to_numpy()
         visits = batch["visits"].to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((np.diff(keys) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
-        found = []
-        for start, stop in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
-            if start == stop:
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (visits[1:] != visits[:-1])) + 1
+        visitors, hosts = [], []
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
+            if start < stop and keys[start] != bucket:
+                bucket, own = keys[start], []
+            if start < stop and not visits[start]:
+                own.append(words.part(start, stop))
                 continue
-            part = batch.slice(start, stop - start)
-            if keys[start] != bucket:
-                bucket, home, arrays = keys[start], [], None
-            if not visits[start]:
-                home.append(part)
-                continue
-            if not home:
-                continue
-            if arrays is None:
-                own = pa.Table.from_batches(home).combine_chunks()
-                arrays = own, *_letters(own["word"])
-            own, letters, sizes, counts = arrays
-            for at in range(0, len(part), TILE):
-                some = part.slice(at, TILE)
-                v_letters, v_sizes, v_counts = _letters(some["word"])
-                square = (v_counts**2).sum(1)[:, None] + (counts**2).sum(1) - 2 * (v_counts @ counts.T)
-                v, h = np.nonzero(square <= 2)
-                width = max(letters.shape[1], v_letters.shape[1])
-                a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (v_letters, letters))
-                near = one_edit_apart(a[v], b[h], v_sizes[v], sizes[h])
-                v, h = v[near], h[near]
-                found.append((some["word"].take(pa.array(v)), some["n"].take(pa.array(v)), own["word"].take(pa.array(h)), own["n"].take(pa.array(h))))
-        for word, n, other, m in found:
-            if len(word):
-                yield pa.RecordBatch.from_arrays(
-                    [word, n, *(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (other, m))],
-                    names=["word", "n", "other", "m"],
-                )
+            for host in own:
+                for at in range(start, stop, TILE):
+                    a, b = words.part(at, min(at + TILE, stop)).near(host)
+                    if len(a):
+                        visitors.append(a + at)
+                        hosts.append(host.rows.take(pa.array(b)))
+        if hosts:
+            found = words.rows.take(pa.array(np.concatenate(visitors)))
+            others = pa.Table.from_batches(hosts).combine_chunks().to_batches()[0]
+            yield pa.RecordBatch.from_arrays([*found.columns, *others.columns], names=["word", "n", "other", "m"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -167,6 +182,9 @@ def near_words(words: DataFrame) -> DataFrame:
     rows = placed.select("word", "n", F.lit(False).alias("visits"), "block").union(
         placed.select("word", "n", F.lit(True), F.explode(met).alias("block")).where("block IS NOT NULL")
     )
+    large = stored(large, "large-blocks")
+    if large.count() <= BROADCAST:
+        large = F.broadcast(large)
     dealt = rows.join(large, rows["block"] == large["of"], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
     tiles = F.when(F.col("visits"), F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("word"), "tiles"))
