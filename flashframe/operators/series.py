@@ -99,6 +99,19 @@ def combine_by_flash(tables: dict[str, DataFrame]) -> DataFrame:
     return unioned.groupBy("granule", "flash_idx").agg(*aggs)
 
 
+def located_flashes(lon: DataFrame, lat: DataFrame, energy: DataFrame | None = None) -> DataFrame:
+    """Flashes with a time and a place: ``granule, flash_idx, ts_date, lon, lat`` and, if given, ``energy``.
+
+    A flash needs a row in both coordinate series; its time is that of ``lon``. Repeated loads count once, and
+    different flashes at one time stay apart. Null and non-finite coordinates and null times are left out; a missing
+    energy is null.
+    """
+    tables = {"lon": lon, "lat": lat} | ({} if energy is None else {"energy": energy})
+    finite = [F.abs(c) < float("inf") for c in ("lon", "lat")]  # NaN counts as larger
+    flashes = combine_by_flash(tables).where(finite[0] & finite[1] & F.col("ts_lon").isNotNull())
+    return flashes.select("granule", "flash_idx", F.col("ts_lon").alias("ts_date"), *tables)
+
+
 def filter_hour(series: DataFrame, hour: int, time: str = "ts_date") -> DataFrame:
     """Rows whose time falls in UTC hour ``hour`` of any day; null times never match."""
     if not 0 <= int(hour) <= 23:

@@ -57,12 +57,15 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def append_table(df: DataFrame, path: str) -> str:
     """Creates the table at ``path`` on the first call and appends on later ones; returns the mode."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    exists = path_exists(df.sparkSession, path)
     mode = "append" if exists else "errorifexists"
     df.write.mode(mode).parquet(path)
     return "append" if exists else "create"
