@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashframe.llm.components import components, joined_roots
+from flashframe.llm.components import joined_roots
 from flashframe.llm.tables import stored
+from flashframe.operators.components import components
 from flashframe.scratch import task_count
 from flashframe.sources.tables import read_table
 

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashframe.llm.components import components, joined_roots
+from flashframe.llm.components import joined_roots
 from flashframe.llm.tables import stored
 from flashframe.llm.vectors import matrix, usable
+from flashframe.operators.components import components
 from flashframe.sources.tables import read_table
 
 #: Vectors of a tree; larger cells are cut into trees that are compared pair by pair.
