@@ -13,8 +13,11 @@ from flashframe.functions.geometry import WGS84_SRID, point_wkt
 from flashframe.functions.timecols import MICROS_PER_HOUR, day_label, utc_date, utc_hour
 from flashframe.operators import kmeans as KM
 from flashframe.operators import series as S
+from flashframe.operators import slice_kmeans as SL
 from flashframe.operators.silhouette import euclidean_silhouette
 from flashframe.scratch import cut_lineage, scratch_path, task_count
+from flashframe.sinks.catalog import append_by_name, name_table
+from flashframe.sinks.files import path_exists
 from flashframe.sources.tables import read_table
 
 PIPELINE_K = 12
@@ -67,32 +70,31 @@ def kmeans_centres(spark: SparkSession, tables_dir: str, k: int = PIPELINE_K) ->
 # --- per-slice fits -----------------------------------------------------------------------------
 
 
-def fit_slices(points: DataFrame, slice_id: Column, k: int = SLICE_K, restarts: int = RESTARTS,
-               max_iter: int = SLICE_MAX_ITER, seed: int = SLICE_SEED) -> KM.KMeansResult:
-    """A model per slice with k capped at the slice's distinct points; all slices fit together."""
-    prepared = KM.prepare_points(points, "lon", "lat", "pid", slice_id)
-    return KM.fit(prepared, [k], restarts=restarts, max_iter=max_iter, seed=seed, cap_at_points=True)
+def cluster_slices(points: DataFrame, slice_id: Column, k: int = SLICE_K, restarts: int = RESTARTS,
+                   max_iter: int = SLICE_MAX_ITER, seed: int = SLICE_SEED) -> DataFrame:
+    """Clusters each slice by itself, k capped at its distinct points: ``ts_date, lon, lat, cluster``.
 
-
-def _labelled(res: KM.KMeansResult) -> DataFrame:
-    return _time_cols(res.labels()).select(
-        "ts_date", F.col("x").alias("lon"), F.col("y").alias("lat"), "cluster", "gid"
-    )
+    Slices are fitted inside tasks; only those with more points than a task should hold are spread over all tasks.
+    """
+    small, large = SL.split_by_size(KM.prepare_points(points, "lon", "lat", "pid", slice_id))
+    labelled = SL.label_groups(small, k, restarts, max_iter, seed)
+    if not large.isEmpty():
+        rest = KM.fit(large, [k], restarts=restarts, max_iter=max_iter, seed=seed, cap_at_points=True).labels()
+        labelled = labelled.union(rest.select("gid", "pid", "x", "y", "cluster"))
+    return _time_cols(labelled).select("ts_date", F.col("x").alias("lon"), F.col("y").alias("lat"), "cluster")
 
 
 def kmeans_by_day_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each (day, hour) slice clustered separately: ``day, hour, ts_date, lon, lat, cluster``."""
     pts = model_points(spark, tables_dir)
-    res = fit_slices(pts, slice_of(F.col("pid")))
-    lab = _labelled(res)
+    lab = cluster_slices(pts, slice_of(F.col("pid")))
     return lab.select(utc_date("ts_date").alias("day"), utc_hour("ts_date").alias("hour"), "ts_date", "lon", "lat", "cluster")
 
 
 def kmeans_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hour of day (all days pooled) clustered separately: ``hour, ts_date, lon, lat, cluster``."""
     pts = model_points(spark, tables_dir)
-    res = fit_slices(pts, utc_hour(F.timestamp_micros("pid")))
-    lab = _labelled(res)
+    lab = cluster_slices(pts, utc_hour(F.timestamp_micros("pid")))
     return lab.select(utc_hour("ts_date").alias("hour"), "ts_date", "lon", "lat", "cluster")
 
 
@@ -203,21 +205,34 @@ def elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one.unionByName(rest)
 
 
-def best_k_per_slice(spark: SparkSession, tables_dir: str, max_k: int = SLICE_K) -> DataFrame:
-    """For each (day, hour) slice, the k in 2..max_k (below the slice size) with the best silhouette."""
-    pts = model_points(spark, tables_dir)
-    prepared = KM.prepare_points(pts, "lon", "lat", "pid", slice_of(F.col("pid")))
-    counts = {r["gid"]: r["count"] for r in prepared.groupBy("gid").count().collect()}
-    ks = {g: [k for k in range(2, max_k + 1) if k < n] for g, n in counts.items()}
-    ks = {g: v for g, v in ks.items() if v}
-    if not ks:
-        return spark.createDataFrame([], "day date, hour int, k int, silhouette_coefficient double, points long")
-    usable = prepared.where(F.col("gid").isin(list(ks)))
-    sweep = silhouette_sweep(usable, ks, seed=PIPELINE_SEED)
-    sizes = spark.createDataFrame([(int(g), int(counts[g])) for g in ks], "gid long, points long")
+def best_k_per_slice(spark: SparkSession, tables_dir: str, ks: Sequence[int] = SWEEP_KS) -> DataFrame:
+    """Fits every k of ``ks`` to each (day, hour) slice with more points and at least as many distinct places, and scores it.
+
+    One row per slice and k: ``day, hour, k, points, silhouette_coefficient, sse`` and ``best``, which marks the k of highest
+    silhouette, the smallest on ties.
+    """
+    points = KM.prepare_points(model_points(spark, tables_dir), "lon", "lat", "pid", slice_of(F.col("pid")))
+    small, large = SL.split_by_size(points)
+    scores = SL.score_groups(small, ks, RESTARTS, SLICE_MAX_ITER, SLICE_SEED)
+    sizes = large.groupBy("gid").agg(F.count("*").alias("points"), F.count_distinct("x", "y").alias("places"))
+    fitting = {r.gid: [k for k in ks if k < r.points and k <= r.places] for r in sizes.collect()}
+    if any(fitting.values()):
+        rest = large.where(F.col("gid").isin([g for g, own in fitting.items() if own]))
+        curve = silhouette_sweep(rest, fitting, max_iter=SLICE_MAX_ITER, seed=SLICE_SEED).curve.join(sizes, "gid")
+        scores = scores.union(curve.select(*scores.columns))
+    path = scratch_path(spark, "slice_scores")
+    scores.write.parquet(path)
+    scores = spark.read.parquet(path)
+    best = pick_best_k(scores, ["gid"]).select("gid", F.col("k").alias("best_k"))
     start = F.timestamp_micros(F.col("gid") * MICROS_PER_HOUR)
-    return pick_best_k(sweep.curve, ["gid"]).join(sizes, "gid").select(
-        utc_date(start).alias("day"), utc_hour(start).alias("hour"), "k", "silhouette_coefficient", "points"
+    return scores.join(best, "gid", "left").select(
+        utc_date(start).alias("day"),
+        utc_hour(start).alias("hour"),
+        "k",
+        "points",
+        "silhouette_coefficient",
+        "sse",
+        F.col("k").eqNullSafe(F.col("best_k")).alias("best"),
     )
 
 
@@ -287,35 +302,60 @@ def labelled_squared_silhouette(labelled: DataFrame, label: str = "cluster") ->
 # --- the clustering job -----------------------------------------------------------------------
 
 
+CLUSTER_TABLE = "cluster_analysis"
+
+
 @dataclass
 class ClusterRun:
-    """What one run of the clustering job found; ``best_k`` may serve as ``k`` of the next run."""
+    """What one run of the clustering job found; the next run in the same workspace can take up ``best_k``."""
 
-    labels: DataFrame  # lon, lat, cluster
+    labels: DataFrame  # ts_date, lon, lat, cluster
+    k: int
     scores: dict[int, float]  # silhouette by k
     best_k: int | None  # None if no k has a score
 
 
-def clustering_run(spark: SparkSession, tables_dir: str, workspace: str, k: int = PIPELINE_K,
-                   ks: Sequence[int] = SWEEP_KS) -> ClusterRun:
+def stored_best_k(spark: SparkSession, workspace: str) -> int | None:
+    """The best k of the last scored run in ``workspace``; None if there is none."""
+    path = f"{workspace}/best_k"
+    best = spark.read.schema("k int").parquet(path).first() if path_exists(spark, path) else None
+    return best["k"] if best else None
+
+
+def clustering_run(spark: SparkSession, tables_dir: str, workspace: str, k: int | None = PIPELINE_K,
+                   ks: Sequence[int] = SWEEP_KS, table: str = CLUSTER_TABLE) -> ClusterRun:
     """Cleans the stored coordinates, fits ``k`` clusters and scores every k of ``ks`` by silhouette.
 
-    In ``workspace``, the labelled points are appended to the table ``cluster_analysis``, and ``silhouette_curve`` and
-    ``best_k`` are replaced. :func:`elbow_curve` gives the SSE curve on demand.
+    Without ``k`` the run fits the best k that an earlier run left in ``workspace``, or 12 clusters if none did.
+    The labelled points are appended to ``table``, which can be queried by name and keeps its files in ``workspace``. There,
+    ``silhouette_curve`` and ``best_k`` are replaced, unless ``ks`` is empty. :func:`elbow_curve` gives the SSE curve on demand.
     """
-    from flashframe.sinks import files as SK
-
+    k = k or stored_best_k(spark, workspace) or PIPELINE_K
     res = fit_points(model_points(spark, tables_dir), k)
-    labelled = res.labels().select(F.col("x").alias("lon"), F.col("y").alias("lat"), "cluster")
-    SK.append_table(labelled, f"{workspace}/cluster_analysis")
+    labelled = _time_cols(res.labels()).select("ts_date", F.col("x").alias("lon"), F.col("y").alias("lat"), "cluster")
+    name_table(spark, table, f"{workspace}/{CLUSTER_TABLE}", "lon double, lat double, cluster int")
+    append_by_name(labelled.select("lon", "lat", "cluster"), table)
+    if not ks:
+        return ClusterRun(labelled, k, {}, None)
     sweep = silhouette_sweep(res.points, ks)
     sweep.curve.select("k", "silhouette_coefficient").write.mode("overwrite").parquet(f"{workspace}/silhouette_curve")
     curve = spark.read.parquet(f"{workspace}/silhouette_curve")
     pick_best_k(curve).write.mode("overwrite").parquet(f"{workspace}/best_k")
-    best = spark.read.parquet(f"{workspace}/best_k").first()
-    return ClusterRun(labelled, {r["k"]: r["silhouette_coefficient"] for r in curve.collect()}, best["k"] if best else None)
+    scores = {r["k"]: r["silhouette_coefficient"] for r in curve.collect()}
+    return ClusterRun(labelled, k, scores, stored_best_k(spark, workspace))
 
 
 def cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled points ``lon, lat, cluster`` of one :func:`clustering_run` with 12 clusters."""
-    return clustering_run(spark, tables_dir, scratch_path(spark, "clustering")).labels
+    return clustering_run(spark, tables_dir, scratch_path(spark, "clustering")).labels.select("lon", "lat", "cluster")
+
+
+def recluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two clustering runs in a row, the second with the k that scored best in the first: ``run, ts_date, lon, lat, k, cluster``."""
+    workspace = scratch_path(spark, "reclustering")
+    runs = [clustering_run(spark, tables_dir, workspace), clustering_run(spark, tables_dir, workspace, k=None, ks=())]
+    first, second = [
+        run.labels.select(F.lit(number).alias("run"), "ts_date", "lon", "lat", F.lit(run.k).alias("k"), "cluster")
+        for number, run in enumerate(runs, 1)
+    ]
+    return first.union(second)

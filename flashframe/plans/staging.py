@@ -129,6 +129,11 @@ WHERE kind = 'data'
 
 ENERGY_TABLE_SQL = f"SELECT ts_date AS timestamp, energy FROM ({FIRST_ARRIVAL_ENERGY_SQL}) e"
 
+MINUTE_REPORT_SQL = f"""
+SELECT date_trunc('minute', ts_date) AS minute_start, count(*) AS flashes, sum(energy) AS total_energy, max(energy) AS max_energy
+FROM ({FIRST_ARRIVAL_ENERGY_SQL}) e WHERE ts_date IS NOT NULL GROUP BY 1
+"""
+
 ENERGY_PROGRESS_SQL = f"""
 WITH l AS ({staged_lines_sql('first', '.ene.csv')})
 SELECT row_number() OVER (ORDER BY min(staged_at), file_name) AS file_order, file_name,

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flashframe.operators import kmeans as KM
+from flashframe.operators import slice_kmeans as SL
 from flashframe.operators.silhouette import DegenerateLabellingError, euclidean_silhouette, squared_silhouette
 from flashframe.plans import clustering as C
 
@@ -158,12 +159,36 @@ def test_fits_on_stored_tables_obey_the_laws(spark):
         check_laws(P, means, lab)
 
 
-def test_clustering_runs_append_and_return_their_own_rows(spark, scratch_dir):
+def test_clustering_runs_hand_on_the_best_k(spark, scratch_dir):
     from helpers import data_dir
 
-    workspace = f"{scratch_dir}/clustering"
-    first = C.clustering_run(spark, data_dir("sf0.001"), workspace, k=2, ks=(2, 3))
-    second = C.clustering_run(spark, data_dir("sf0.001"), workspace, k=first.best_k, ks=(2, 3))
+    workspace, tables = f"{scratch_dir}/clustering", data_dir("sf0.001")
+    first = C.clustering_run(spark, tables, workspace, k=2, ks=(2, 3))
+    second = C.clustering_run(spark, tables, workspace, k=None, ks=())
     assert set(first.scores) == {2, 3} and first.scores[first.best_k] == max(first.scores.values())
-    assert second.labels.select("cluster").distinct().count() == first.best_k
-    assert spark.read.parquet(f"{workspace}/cluster_analysis").count() == first.labels.count() + second.labels.count()
+    assert second.k == first.best_k == second.labels.select("cluster").distinct().count()
+    assert spark.table(C.CLUSTER_TABLE).count() == first.labels.count() + second.labels.count()
+    assert C.clustering_run(spark, tables, f"{scratch_dir}/other", k=None, ks=()).k == C.PIPELINE_K
+
+
+def test_slices_fit_alike_in_one_task_and_in_many(spark, monkeypatch):
+    """Scores of both ways match brute force; the last slices have fewer places than points, and too few points."""
+    rng = np.random.default_rng(11)
+    X = np.vstack([planted(rng, [(0, 0), (9, 9), (0, 9)], 30), planted(rng, [(5, 5), (8, 1)], 20), np.repeat([[1.0, 1], [2, 2], [2, 3]], 4, 0), [[7, 7], [8, 8]]])
+    gid = np.repeat([0, 1, 2, 3], [90, 40, 12, 2])
+    hours = frame(spark, X, gid).selectExpr("timestamp_micros(g * 3600000000L + pid) ts_date", "lon", "lat", "g * 3600000000L + pid pid")
+    monkeypatch.setattr(C, "model_points", lambda *_: hours)
+    found = []
+    for most in (20_000, 50, 1):
+        monkeypatch.setattr(SL, "LOCAL_POINTS", most)
+        found.append({(r.hour, r.k): r for r in C.best_k_per_slice(spark, "", ks=range(2, 6)).collect()})
+    assert all(set(f) == {(0, k) for k in range(2, 6)} | {(1, k) for k in range(2, 6)} | {(2, 2), (2, 3)} for f in found)
+    for key, r in found[0].items():
+        own = X[gid == key[0]]
+        assert r.sse <= 1.1 * best_of(own, key[1]) + 1e-9 and r.points == len(own)
+        assert all(abs(f[key].sse - r.sse) <= 0.1 * r.sse + 1e-9 for f in found)
+        labels, sse = SL.fit_group(own, [key[1]], 10, 100, 42)[key[1]]
+        assert abs(SL.silhouettes(own, [labels])[0] - silhouette(own, labels)) < 1e-9
+        check_laws(own, np.array([own[labels == j].mean(0) for j in range(key[1])]), labels)
+    for f in found:
+        assert {key for key, r in f.items() if r.best} == {(0, 3), (1, 2), (2, max(k for h, k in f if h == 2 and f[h, k].best))}

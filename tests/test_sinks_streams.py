@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flashframe.plans import loads as L
 from flashframe.sinks import files as SK
 from flashframe.streaming import energy as EN
+from flashframe.streaming import report as REP
 
 T = dt.datetime(2024, 6, 9, 20, 59, 59, 999999, tzinfo=dt.timezone.utc)
 
@@ -192,3 +193,32 @@ def test_series_files_keep_stored_order(spark, scratch_dir):
     with open(os.path.join(folder, name)) as file:
         written = [line.strip().split(",")[1] for line in file][1:]
     assert [float(v or "nan") for v in written] == pytest.approx(list(stored[stored["source_file"] == name]["lat"]), nan_ok=True)
+
+
+def test_minute_report_survives_restarts_and_late_files(spark, scratch_dir):
+    """Files with made-up energies land late, twice and with damaged lines, and batches are repeated after a stop."""
+    root = f"{scratch_dir}/report"
+    landing, state = f"{root}/landing", f"{root}/state"
+    os.makedirs(landing)
+    assert REP.minute_report(spark, state).count() == 0
+
+    def minutes():
+        return {r.minute_start.astimezone(dt.timezone.utc).strftime("%H:%M"): tuple(r[1:]) for r in REP.minute_report(spark, state).collect()}
+
+    _land(landing, "a.ene.csv", "ts_date,energy\r\n2024-06-08 03:00:01.5,1e-14\r\n2024-06-08 03:01:00,\r\n,3e-14\r\n", 1000)
+    REP.catch_up(spark, landing, state, "minute_energy")
+    assert minutes() == {"03:00": (1, 1e-14, 1e-14), "03:01": (1, None, None)}
+    _land(landing, "a.ene.csv", "ts_date,energy\n2024-06-08 03:00:01.5,1e-14\n", 2000)
+    _land(landing, "b.ene.csv", "ts_date,energy\n2024-06-08 03:00:59.999999,4e-14\n2024-06-08 03:0", 2001)
+    REP.load_energy_table(spark, landing, state, "minute_energy", available_now=True).awaitTermination()  # stops before the report
+    _land(landing, "c.ene.csv", "ts_date,energy\n2024-06-01 00:00:00,2e-14\n", 500)
+    REP.catch_up(spark, landing, state, "minute_energy")
+    expected = {"03:00": (2, 5e-14, 4e-14), "03:01": (1, None, None), "00:00": (1, 2e-14, 2e-14)}
+    assert minutes() == expected and spark.table("minute_energy").count() == 5
+    for name in ("energy_checkpoint", "minutes_checkpoint"):
+        commits = f"{state}/{name}/commits"
+        last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+        for file in (last, f".{last}.crc"):  # as if the run had stopped before it noted the batch
+            os.replace(f"{commits}/{file}", f"{root}/{name}{file}")
+    REP.catch_up(spark, landing, state, "minute_energy")
+    assert minutes() == expected and spark.table("minute_energy").count() == 5
