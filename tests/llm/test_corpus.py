@@ -57,6 +57,18 @@ def test_encoding_round_trip(docs, words):
         assert r.back == (r.text or "")
 
 
+def test_round_trip_digests(docs):
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    lexicon = encoding.shared_lexicon(docs, vocabulary_file())
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in docs.select("text", encoding.round_trip(F.col("text"), vocabulary_file(), lexicon).alias("d")).collect():
+        ids = own.encode(r.text or "", add_special_tokens=False).ids
+        back = own.decode(ids, skip_special_tokens=False)
+        assert tuple(r.d) == (len(ids), digest(",".join(map(str, ids))), digest(back))
+
+
 def test_decoding_of_odd_ids(spark):
     rows = spark.createDataFrame([(1, [0, None, 10**6, -1]), (2, None), (3, []), (4, [128 + 60])], "n int, ids array<int>")
     back = {r.n: r.back for r in rows.select("n", encoding.decoding(F.col("ids"), vocabulary_file()).alias("back")).collect()}
