@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashframe.sources.tables import read_table
@@ -109,9 +109,9 @@ def _features(texts: pa.Array) -> pa.Array:
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
     """Learns from ``labelled`` (``text, lang``). Rows with a null or empty value are left out.
 
-    Document frequencies come from all rows. Weights are learned from at most
-    ``rows_per_language`` rows of each language, those that hash lowest, and every fifth of
-    these is kept for the temperature. Without rows every prediction is ``und``.
+    Document frequencies come from all rows. Weights are learned from about ``rows_per_language``
+    different texts of each language, those that hash lowest, and every fifth of these is kept for the
+    temperature. Without rows every prediction is ``und``.
     """
     known = labelled.select("text", "lang").where("length(text) > 0 AND lang IS NOT NULL")
     counted = known.select("text").mapInArrow(_document_counts, "feature bigint, texts bigint")
@@ -119,10 +119,13 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000) -> La
     texts = in_texts.pop(-1, 0)
     idf = np.full(FEATURES, np.log(texts + 1.0))
     idf[list(in_texts)] = np.log((texts + 1) / np.array(list(in_texts.values()), float))
-    lowest = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    # The share to draw is known before any text moves, and copies count once.
+    hashed = known.withColumn("hash", F.xxhash64("text"))
+    shares = hashed.groupBy("lang").agg((rows_per_language / F.approx_count_distinct("hash")).alias("share"))
+    low = hashed.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(2**40)) < F.col("share") * 2**40)
     features = F.arrow_udf(_features, "found array<int>, counts array<int>")
-    sample = known.withColumn("nth", lowest).where(F.col("nth") <= rows_per_language).select("lang", "nth", features("text").alias("f"))
-    drawn = sample.toArrow().sort_by([("lang", "ascending"), ("nth", "ascending")])
+    sample = low.groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "hash", features("text").alias("f"))
+    drawn = sample.toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
     languages = sorted(set(drawn["lang"].to_pylist()))
     rows = []
     for lang, f in zip(drawn["lang"].to_pylist(), drawn["f"]):
@@ -159,8 +162,8 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of ``docs`` that are written in a known language, with their columns unchanged.
+    """The documents of ``docs`` that are written in a known language, with their columns unchanged, whatever their names.
     Those without letters, or with no language likelier than all others together, go."""
     model = fit_language_model(read_table(spark, tables_dir, "documents").where(~held_out()))
-    named = docs.withColumn("_named", language(F.col("text"), model))
-    return named.where("_named.lang <> 'und' AND _named.score >= 0.5").drop("_named")
+    named = docs.select(F.struct("*").alias("document"), language(F.col("text"), model).alias("named"))
+    return named.where("named.lang <> 'und' AND named.score >= 0.5").select("document.*")

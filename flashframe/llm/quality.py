@@ -40,8 +40,12 @@ def statistics(text: Column) -> dict[str, Column]:
     }
 
 
+def _measured(text: Column) -> Column:
+    return F.array(*[c.cast("double") for c in statistics(text).values()])
+
+
 def _with_statistics(df: DataFrame) -> DataFrame:
-    return df.withColumn("_stats", F.array(*[c.cast("double") for c in statistics(F.col("text")).values()]))
+    return df.withColumn("_stats", _measured(F.col("text")))
 
 
 def _paths(node, above: Rule = ()) -> list[Rule]:
@@ -129,6 +133,8 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of ``docs`` whose predicted quality is 1, with their columns unchanged."""
+    """The documents of ``docs`` whose predicted quality is 1, with their columns unchanged, whatever their names."""
     model = _learned(docs, read_table(spark, tables_dir, "labels"))
-    return _with_statistics(docs).where(model.score() >= 0.5).drop("_stats")
+    # Spark moves no filter below explode, so every text is measured once and not for each rule again.
+    measured = docs.select(F.struct("*").alias("document"), F.explode(F.array(_measured(F.col("text")))).alias("_stats"))
+    return measured.where(model.score() >= 0.5).select("document.*")

@@ -378,9 +378,12 @@ def stripped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, other columns and all rows unchanged.
+    """``docs`` with repeated passages cut out of ``text``, other columns, whatever their names, and all rows unchanged.
     A character that a cut goes through is dropped; a null text stays null."""
-    rows = docs.withColumn("_key", document_key()).join(repeated_spans(docs), F.col("_key") == F.col("of"), "left")
+    rows = docs.select(F.struct("*").alias("document"), document_key().alias("key"))
+    rows = rows.join(repeated_spans(docs), F.col("key") == F.col("of"), "left")
     readable = lambda kept: pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
-    kept = F.arrow_udf(readable, "string")(without_spans("text", "spans")["kept"])
-    return rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    text = F.col("document.text")
+    kept = F.arrow_udf(readable, "string")(without_spans(text, F.col("spans"))["kept"])
+    cut = F.when(F.col("spans").isNull(), text).otherwise(kept)
+    return rows.select(*[(cut if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns])

@@ -191,9 +191,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of lowest ``doc_id`` of every near-duplicate group of ``docs``, columns unchanged.
-    Rows that share an id are one document; without an id, those of equal text are."""
-    named = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
-    groups = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return named.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    """One document of every near-duplicate group of ``docs``, that of lowest ``doc_id``, with its columns unchanged.
+
+    Rows are one document if they share both id and text; other texts under the same id are documents of
+    their own. Documents without an id come last in their group.
+    """
+    name = F.struct(
+        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")
+    )
+    named = docs.select(F.struct("*").alias("document"), name.alias("name"))
+    groups = near_duplicates(named.select(F.col("name").alias("doc_id"), "document.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("name"))
+    return named.join(first, "name", "left_semi").dropDuplicates(["name"]).select("document.*")
