@@ -26,16 +26,6 @@ SPAN_END = dt.date(2024, 6, 10)
 EXPECTED_GRANULES_PER_HOUR = 180
 
 
-def span_prefixes(start: dt.date = SPAN_START, end: dt.date = SPAN_END, product: str = DEFAULT_PRODUCT) -> list[str]:
-    """Every hourly prefix from ``start`` to ``end`` inclusive."""
-    hours = []
-    d = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
-    while d.date() <= end:
-        hours.append(d)
-        d += dt.timedelta(hours=1)
-    return G.prefixes_for_hours(hours, product)
-
-
 def granule_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder, file name, granule and series file names of every ``.nc`` object."""
     objs = read_table(spark, tables_dir, "granule_objects").where(is_netcdf("object_key"))
@@ -63,16 +53,14 @@ FROM granule_objects WHERE object_key LIKE '%.nc'
 
 
 def granule_listing(spark: SparkSession, tables_dir: str, prefixes: Sequence[str] | None = None) -> DataFrame:
-    """Every object under the hourly prefixes (default: each hour of the span) with its size."""
-    return G.manifest(read_table(spark, tables_dir, "granule_objects"), prefixes or span_prefixes())
+    """Every object under the hourly prefixes (default: each listed hour) with its size."""
+    return G.manifest(read_table(spark, tables_dir, "granule_objects"), prefixes)
 
 
 GRANULE_LISTING_SQL = rf"""
 SELECT object_key AS path, regexp_extract(object_key, '([^/]*)$', 1) AS file_name, size_bytes AS length
 FROM granule_objects
-WHERE regexp_extract(object_key, '^([^/]*/[^/]*/[^/]*/[^/]*/)', 1) IN
-      (SELECT '{DEFAULT_PRODUCT}/' || strftime(h, '%Y/%j/%H/')
-       FROM range(TIMESTAMP '{SPAN_START} 00:00:00', TIMESTAMP '{SPAN_END} 23:00:00' + INTERVAL 1 HOUR, INTERVAL 1 HOUR) t(h))
+WHERE regexp_matches(object_key, '^{DEFAULT_PRODUCT}/\d{{4}}/\d{{3}}/([01]\d|2[0-3])/')
 """
 
 
@@ -81,7 +69,7 @@ def fetched_granules(spark: SparkSession, tables_dir: str, prefixes: Sequence[st
     return G.scan(
         read_table(spark, tables_dir, "granule_objects"),
         read_table(spark, tables_dir, "granule_payloads"),
-        prefixes or span_prefixes(),
+        prefixes,
     )
 
 

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from flashframe.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
 
 
+#: Names of the files that make up the last output of a folder; Spark's readers skip it.
+CURRENT = "_current"
+
+
 def utc_time_text(ts) -> F.Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of an instant in UTC (null stays null)."""
     t = F.col(ts) if isinstance(ts, str) else ts
@@ -91,7 +95,7 @@ def _arrow_uri(path: str) -> str:
     return path if "://" in path else "file://" + path
 
 
-def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tuple[str, ...] = ()) -> None:
+def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tuple[str, ...] = (), replace: bool = False) -> None:
     """Writes one headed CSV per file as ``folder/<file_name>``, replacing a file of that name.
 
     ``rows`` has ``file_name, order, ts_date, value``; ``files`` has ``file_name, header`` and
@@ -99,6 +103,9 @@ def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tup
     (a file is one granule, so its lines are bounded) in ``order``. Each task writes its files
     to a hidden temporary name and moves them into place, so a reader never sees a partial
     file, and a rerun rewrites the same names instead of adding new ones.
+
+    With ``replace`` the output takes the place of all earlier ones: a list of its names is kept beside the
+    files, and :func:`read_csv_files` reads no others. Files of earlier outputs are not deleted.
     """
     for w in watched:
         if _inside(folder, w) or _inside(w, folder):
@@ -132,15 +139,16 @@ def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tup
             fs.move(tmp, f"{base}/{r['file_name']}")
 
     content.foreachPartition(write)
+    if replace:
+        overwrite_parquet(files.select("file_name").distinct(), f"{folder}/{CURRENT}")
 
 
 def read_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Whole files written by :func:`write_csv_files`: ``file_name, content``."""
-    return (
-        spark.read.option("pathGlobFilter", glob)
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
-    )
+    found = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
+    found = found.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    current = f"{folder}/{CURRENT}"
+    return found.join(spark.read.parquet(current), "file_name", "left_semi") if path_exists(spark, current) else found
 
 
 def move_files(spark: SparkSession, folder: str, names: list[str], target: str) -> int:

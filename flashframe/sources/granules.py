@@ -11,6 +11,7 @@ Decoding is done with higher-order array functions in the JVM.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,25 +111,28 @@ def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str]) -> Dat
     return prefix_df.mapInArrow(list_prefixes, "object_key string, size_bytes long, last_modified timestamp")
 
 
-def manifest(listing: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """Objects under any of ``prefixes`` (any suffix): ``path, file_name, length``.
+def manifest(listing: DataFrame, prefixes: Sequence[str] | None = None, product: str = DEFAULT_PRODUCT) -> DataFrame:
+    """Objects under any of ``prefixes`` (any suffix), or of every listed hour of ``product``: ``path, file_name, length``.
 
     Keys are matched to prefixes with an equi-join on the key's four-level prefix, so the
     listing is never compared with every prefix. Repeated prefixes count once.
     """
-    spark = listing.sparkSession
-    wanted = spark.createDataFrame([(p,) for p in dict.fromkeys(prefixes)], "prefix string")
     keyed = listing.select("object_key", "size_bytes", key_prefix("object_key").alias("prefix"))
-    # The prefix list is a driver-side argument, so its size is known: broadcast it.
-    return keyed.join(F.broadcast(wanted), "prefix", "left_semi").select(
+    if prefixes is None:
+        found = keyed.where(F.col("prefix").rlike(rf"^{re.escape(product)}/\d{{4}}/\d{{3}}/([01]\d|2[0-3])/$"))
+    else:
+        wanted = listing.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(prefixes)], "prefix string")
+        # The prefix list is a driver-side argument, so its size is known: broadcast it.
+        found = keyed.join(F.broadcast(wanted), "prefix", "left_semi")
+    return found.select(
         F.col("object_key").alias("path"),
         key_file_name("object_key").alias("file_name"),
         F.col("size_bytes").cast("long").alias("length"),
     )
 
 
-def scan(listing: DataFrame, payloads: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """``.nc`` objects under the prefixes that were fetched: ``path, file_name, length, nonempty``.
+def scan(listing: DataFrame, payloads: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
+    """``.nc`` objects under the prefixes (or of every listed hour) that were fetched: ``path, file_name, length, nonempty``.
 
     An object with no fetched payload counts as missing and is skipped; zero-byte objects are
     kept and flagged.

@@ -222,3 +222,11 @@ def test_minute_report_survives_restarts_and_late_files(spark, scratch_dir):
             os.replace(f"{commits}/{file}", f"{root}/{name}{file}")
     REP.catch_up(spark, landing, state, "minute_energy")
     assert minutes() == expected and spark.table("minute_energy").count() == 5
+
+
+def test_a_new_series_output_replaces_the_earlier_one(spark, scratch_dir):
+    folder = f"{scratch_dir}/replaced"
+    for names in (["a.csv", "b.csv"], ["b.csv"]):
+        rows = spark.createDataFrame([(n, 1, None, float(len(names))) for n in names], "file_name string, order int, ts_date timestamp, value double")
+        SK.write_csv_files(rows, rows.select("file_name", F.lit("ts_date,lat").alias("header")), folder, replace=True)
+    assert [tuple(r) for r in SK.read_csv_files(spark, folder).collect()] == [("b.csv", "ts_date,lat\n,1.0\n")]
