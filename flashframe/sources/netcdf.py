@@ -6,7 +6,6 @@ record dimension are interleaved, one value of each per record, so a variable is
 
 from __future__ import annotations
 
-import struct
 from dataclasses import dataclass
 
 import numpy as np
