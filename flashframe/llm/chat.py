@@ -12,18 +12,23 @@ from flashframe.sources.tables import read_table
 TURNS_PER_PART = 256
 
 
+def _unmarked(text: Column) -> Column:
+    """``text`` with a blank inside any turn mark that it holds, so that no speaker can end a turn or begin another's."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1|>")
+
+
 def _rendered(turn: Column, viewer: Column) -> Column:
     """A turn's header, text and end: the viewer speaks as the assistant, others as named users."""
     speaker = F.coalesce(turn["speaker"], F.lit("unknown"))
     header = (
         F.when(turn["speaker"] == viewer, "<|im_start|>assistant\n")
         .when(speaker == "system", "<|im_start|>system\n")
-        .otherwise(F.concat(F.lit("<|im_start|>user name="), speaker, F.lit("\n")))
+        .otherwise(F.concat(F.lit("<|im_start|>user name="), _unmarked(F.translate(speaker, "\n", " ")), F.lit("\n")))
     )
     return F.struct(
         (turn["speaker"] == viewer).alias("own"),
         header.alias("header"),
-        F.coalesce(turn["text"], F.lit("")).alias("text"),
+        F.coalesce(_unmarked(turn["text"]), F.lit("")).alias("text"),
     )
 
 
@@ -58,6 +63,7 @@ def rotated(turns: DataFrame, speaker: str = "role") -> DataFrame:
     Turns are ordered by number, then speaker and text; turns without a number come last. A row that
     repeats another in all four columns is the same turn, delivered twice, and is
     rendered once. A null text is an empty turn, a null speaker a user named ``unknown``.
+    Turn marks inside texts and names get a blank, so they mark nothing.
     A long conversation is rendered in parts of 256 turns, so no row grows with it.
     Other columns are not carried.
     """
