@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flashframe.scratch import cut_lineage
+from flashframe.sinks.files import move_files
 from flashframe.sources import staged as ST
 from flashframe.sources.tables import read_table
 
@@ -47,11 +49,8 @@ def quarantine_landing(spark: SparkSession, landing: str, quarantine_dir: str) -
     A file fails on a wrong header, any bad line or a cut-off last line. Returns the report of
     :func:`flashframe.sources.staged.file_checks`; quarantined files are no longer in ``landing``.
     """
-    from flashframe.sinks.files import move_files
-
-    report = ST.file_checks(ST.read_landing_folder(spark, landing, "*.csv")).persist()
-    failing = [r["file_name"] for r in report.where(F.col("quarantined")).select("file_name").collect()]
-    move_files(spark, landing, failing, quarantine_dir)
+    report = cut_lineage(ST.file_checks(ST.read_landing_folder(spark, landing, "*.csv")))
+    move_files(report.where(F.col("quarantined")), landing, quarantine_dir)
     return report
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashframe.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
-
+from flashframe.scratch import cut_lineage, task_count
 
 #: Names of the files that make up the last output of a folder; Spark's readers skip it.
 CURRENT = "_current"
@@ -86,7 +86,7 @@ def csv_line(ts, value) -> F.Column:
     return F.concat(F.coalesce(utc_time_text(ts), F.lit("")), F.lit(","), value_text(value))
 
 
-def _arrow_uri(path: str) -> str:
+def arrow_uri(path: str) -> str:
     """A path as ``pyarrow.fs`` reads it (``file:/x`` to ``file:///x``, ``s3a://`` to ``s3://``)."""
     if path.startswith("file:") and not path.startswith("file://"):
         return "file://" + path[len("file:"):]
@@ -122,7 +122,7 @@ def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, watched: tup
             F.lit("\n"),
         ).alias("content"),
     )
-    uri = _arrow_uri(folder)
+    uri = arrow_uri(folder)
 
     def write(part):
         import uuid as _uuid
@@ -151,16 +151,29 @@ def read_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> Dat
     return found.join(spark.read.parquet(current), "file_name", "left_semi") if path_exists(spark, current) else found
 
 
-def move_files(spark: SparkSession, folder: str, names: list[str], target: str) -> int:
-    """Moves ``folder/<name>`` to ``target/<name>`` for each name present; returns how many moved."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst_dir = jvm.org.apache.hadoop.fs.Path(target)
-    fs = dst_dir.getFileSystem(conf)
-    fs.mkdirs(dst_dir)
-    moved = 0
-    for n in names:
-        src = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{n}")
-        if fs.exists(src) and fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{n}")):
-            moved += 1
-    return moved
+def move_files(names: DataFrame, folder: str, target: str) -> None:
+    """Moves ``folder/<file_name>`` to ``target/<file_name>`` for each row of ``names``, many at a time in tasks.
+
+    The names are written down before the first move, so they may come from reading ``folder``. A task that is tried
+    again passes over the files that are gone, and so does a call that repeats a stopped one.
+    """
+    written = cut_lineage(names.select("file_name").distinct().repartition(task_count(names.sparkSession)))
+    source, aside = arrow_uri(folder), arrow_uri(target)
+
+    def move(part):
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(source)
+        _, goal = pafs.FileSystem.from_uri(aside)
+        fs.create_dir(goal, recursive=True)
+        there = lambda path: fs.get_file_info(path).type != pafs.FileType.NotFound
+        for r in part:
+            path = f"{base}/{r['file_name']}"
+            if there(path):
+                try:
+                    fs.move(path, f"{goal}/{r['file_name']}")
+                except OSError:
+                    if there(path):  # else another try of this task was faster
+                        raise
+
+    written.foreachPartition(move)

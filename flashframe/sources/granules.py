@@ -78,9 +78,9 @@ def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str]) -> Dat
     Spark file scan would skip them), and a prefix that does not exist lists nothing. The
     object key is the prefix plus the file name.
     """
-    from flashframe.sinks.files import _arrow_uri
+    from flashframe.sinks.files import arrow_uri
 
-    uri = _arrow_uri(root.rstrip("/"))
+    uri = arrow_uri(root.rstrip("/"))
     wanted = list(dict.fromkeys(prefixes))
     if not wanted:
         return spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flashframe.plans import loads as L
 from flashframe.sinks import files as SK
 from flashframe.streaming import energy as EN
+from flashframe.streaming import labels as LB
 from flashframe.streaming import report as REP
 
 T = dt.datetime(2024, 6, 9, 20, 59, 59, 999999, tzinfo=dt.timezone.utc)
@@ -182,6 +183,31 @@ def test_stopped_load_is_repeated_without_duplicates(spark, scratch_dir, monkeyp
     assert spark.read.parquet(f"{state}/energy").count() == 2
 
 
+def test_moves_halfway_through_are_finished_by_the_next_load(spark, scratch_dir, monkeypatch):
+    from flashframe.plans import incremental as INC
+
+    root = f"{scratch_dir}/halfway"
+    landing, state, archive = f"{root}/landing", f"{root}/state", f"{root}/archive"
+    names = [f"g{i}.lat.csv" for i in range(20)]
+    for name in names:
+        _land(landing, name, "ts_date,lat\n2024-06-09 21:00:00,1.0\n", 1_700_000_000)
+    with monkeypatch.context() as patched:
+        whole = SK.move_files
+
+        def half(files, folder, target):
+            whole(files.where("file_name < 'g2'"), folder, target)
+            raise InterruptedError
+
+        patched.setattr(INC.SK, "move_files", half)
+        with pytest.raises(InterruptedError):
+            INC.load_run(spark, landing, state, archive)
+    assert 0 < len(os.listdir(landing)) < 20
+    assert INC.load_run(spark, landing, state, archive).count() == 0
+    assert os.listdir(landing) == [] and spark.read.parquet(f"{state}/lat").count() == 20
+    assert sorted(f for _, _, files in os.walk(archive) for f in files) == sorted(names)
+    SK.move_files(spark.createDataFrame([(n,) for n in names], "file_name string"), landing, archive)  # all gone: nothing to do
+
+
 def test_series_files_keep_stored_order(spark, scratch_dir):
     import pyarrow.parquet as pq
     from helpers import data_dir
@@ -224,6 +250,38 @@ def test_minute_report_survives_restarts_and_late_files(spark, scratch_dir):
     assert minutes() == expected and spark.table("minute_energy").count() == 5
 
 
+def test_labels_wait_for_both_files_across_restarts(spark, scratch_dir):
+    """Made-up coordinate files land apart, twice and with damaged lines, and a batch is repeated after a stop."""
+    root = f"{scratch_dir}/labels"
+    landing, state = f"{root}/landing", f"{root}/state"
+    os.makedirs(landing)
+    LB.store_centres(spark.createDataFrame([(1, 10.0, 10.0), (0, -10.0, 0.0)], LB.CENTRES), state)
+
+    def run():
+        LB.label_flashes(spark, landing, state, available_now=True).awaitTermination()
+        return sorted((r.granule, r.line, r.timestamp and r.timestamp.timestamp() % 60, *r[3:]) for r in LB.labels(spark, state).collect())
+
+    assert LB.labels(spark, state).count() == 0
+    _land(landing, "a.lon.csv", "ts_date,lon\r\n2024-06-08 03:00:01.5,9\r\n,-9\r\nx,1\r\n2024-06-08 03:00:02,\r\n,4\r\n,5", 1000)
+    _land(landing, "b.lat.csv", "ts_date,lat\n", 1001)
+    _land(landing, "a.ene.csv", "ts_date,energy\n,1\n", 1002)
+    assert run() == []
+    _land(landing, "a.lon.csv", "ts_date,lon\n,0\n", 1003)  # lands again: not read
+    _land(landing, "a.lat.csv", "ts_date,lat\n,9\n2024-06-08 03:00:07,1\n,2\n,3\n\n,6\n", 900)
+    expected = [("a", 1, 1.5, 9.0, 9.0, 1, 10.0, 10.0), ("a", 2, None, -9.0, 1.0, 0, -10.0, 0.0)]
+    assert run() == expected
+    _land(landing, "b.lon.csv", "ts_date,lon\n", 1004)
+    _land(landing, "c.lon.csv", "ts_date,lon\n,1\n", 1005)
+    _land(landing, "c.lat.csv", "ts_date,lat\n,-9\n", 1006)
+    expected.append(("c", 1, None, 1.0, -9.0, 0, -10.0, 0.0))
+    assert run() == expected
+    commits = f"{state}/labels_checkpoint/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for file in (last, f".{last}.crc"):  # as if the run had stopped before it noted the batch
+        os.replace(f"{commits}/{file}", f"{root}/{file}")
+    assert run() == expected
+
+
 def test_a_new_series_output_replaces_the_earlier_one(spark, scratch_dir):
     folder = f"{scratch_dir}/replaced"
     for names in (["a.csv", "b.csv"], ["b.csv"]):

@@ -2,8 +2,15 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
+from flashframe.functions.names import granule_of_series_file
 from flashframe.sources import staged as ST
+from flashframe.sources.tables import read_table
+from flashframe.streaming import labels as LB
+
+from helpers import data_dir, diff, duck_rows
 
 T = dt.datetime(2024, 6, 9, 22, tzinfo=dt.timezone.utc)
 
@@ -48,3 +55,12 @@ def test_alignment(spark):
 def test_route(spark):
     got = {r.file_name: r.route for r in ST.route(staged(spark)).collect()}
     assert got == {"g.ene.csv": "stream", "g.lat.csv": "batch", "g.lon.csv": "batch", "h.ene.csv": "stream", "notes.txt": "ignored"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_paired_coordinate_lines_match_sql(spark, scale):
+    files = ST.with_series(ST.first_arrivals(read_table(spark, data_dir(scale), "staged_files")))
+    content = [F.max(F.when(F.col("series") == s, F.col("content"))).alias(f"{s}_file") for s in ("lon", "lat")]
+    pairs = files.groupBy(granule_of_series_file("file_name").alias("granule")).agg(*content).dropna()
+    _, expected = duck_rows(data_dir(scale), LB.PAIRED_LINES_SQL)
+    assert diff(LB.paired_lines(pairs).collect(), expected) == ""
