@@ -73,7 +73,8 @@ def _parts(size: int):
 def index(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """The index of ``docs`` (``doc_id, text``), one row per part: documents with their lengths in terms,
     terms with the number of documents that hold them, and those documents with the term's occurrences."""
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_parts(part_bytes), _PART), "index")
+    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_parts(part_bytes), _PART)
+    return stored(parts, "index", rows_per_file=1)
 
 
 class Part:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flashframe.llm import boilerplate, search, spelling
 
@@ -135,6 +136,12 @@ def best_documents(rows, queries, k=10):
             yield item, i, doc_id, -score
 
 
+def test_parts_of_the_search_index_are_read_one_at_a_time(docs):
+    parts = search.index(docs.coalesce(1), part_bytes=5000)
+    files = parts.select(F.input_file_name().alias("file")).distinct().count()
+    assert files == parts.count() > 5
+
+
 @pytest.mark.parametrize("part_bytes,block", [(2000, 3), (2**24, 1000)])
 def test_search_matches_brute_force(spark, docs, part_bytes, block):
     rows = docs.collect()
