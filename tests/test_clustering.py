@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flashframe.operators import cells as CL
 from flashframe.operators import kmeans as KM
 from flashframe.operators import slice_kmeans as SL
 from flashframe.operators.silhouette import DegenerateLabellingError, euclidean_silhouette, squared_silhouette
@@ -65,6 +66,26 @@ def test_slices_cap_k_and_survive_identical_points(spark):
     assert lab[5] != lab[6]
 
 
+def test_cells_give_the_sums_of_all_points_and_spare_most_of_them():
+    rng = np.random.default_rng(3)
+    X = np.round(np.vstack([planted(rng, rng.uniform(-60, 60, (9, 2)), 4_000, 4.0), np.repeat([[1.0, 2.0]], 301, 0)]), 1)
+    squares = [np.floor(c / width) for width in (32, 8, 2, 0.5) for c in X.T]
+    x, y = X[np.lexsort(squares[::-1])].T
+    centres = X[rng.integers(len(X), size=(3, 12))]
+    centres[1, 5], centres[2, 7:] = centres[1, 2], np.inf  # a tie between two centres, and a model of fewer centres
+    labels, near = KM.nearest_centres(x, y, centres)
+    flat = (labels + np.arange(3) * 12).ravel()
+    expected = [np.bincount(flat, np.repeat(v, 3), 36) for v in (x, y, np.ones(len(x)))] + [np.bincount(flat, near.ravel(), 36)]
+    cells = CL.Cells(x, y)
+    assert np.allclose(CL.cluster_sums(cells, centres), expected, rtol=1e-9, atol=1e-6)
+    assert (cells.candidates(centres[[0]]).sum(0) > 1).mean() < 0.5
+    distances = CL.squared_distances(cells, centres).reshape(3, -1)[:, : len(x)]
+    assert np.array_equal(distances, near.T)
+    place = X[77]
+    lowered = np.minimum(near[:, 0], (x - place[0]) ** 2 + (y - place[1]) ** 2).sum()
+    assert np.isclose(CL.lowered_sum(cells, CL.squared_distances(cells, centres)[0], place), lowered)
+
+
 def test_too_few_points_fail_without_cap(spark):
     X = np.array([[1.0, 1.0], [1.0, 1.0], [2.0, 2.0]])
     prepared = KM.prepare_points(frame(spark, X), "lon", "lat", "pid")
