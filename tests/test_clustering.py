@@ -81,9 +81,9 @@ def test_cells_give_the_sums_of_all_points_and_spare_most_of_them():
     assert (cells.candidates(centres[[0]]).sum(0) > 1).mean() < 0.5
     distances = CL.squared_distances(cells, centres).reshape(3, -1)[:, : len(x)]
     assert np.array_equal(distances, near.T)
-    place = X[77]
-    lowered = np.minimum(near[:, 0], (x - place[0]) ** 2 + (y - place[1]) ** 2).sum()
-    assert np.isclose(CL.lowered_sum(cells, CL.squared_distances(cells, centres)[0], place), lowered)
+    places = X[[77, 7_000]]
+    lowered = [np.minimum(near[:, 0], (x - px) ** 2 + (y - py) ** 2).sum() for px, py in places]
+    assert np.allclose(CL.lowered_sums(cells, CL.squared_distances(cells, centres)[0], places), lowered)
 
 
 def test_too_few_points_fail_without_cap(spark):
