@@ -213,3 +213,9 @@ def test_slices_fit_alike_in_one_task_and_in_many(spark, monkeypatch):
         check_laws(own, np.array([own[labels == j].mean(0) for j in range(key[1])]), labels)
     for f in found:
         assert {key for key, r in f.items() if r.best} == {(0, 3), (1, 2), (2, max(k for h, k in f if h == 2 and f[h, k].best))}
+
+
+def test_small_slices_are_spread_over_tasks(spark):
+    points = spark.range(640).selectExpr("id % 32 gid", "id pid", "double(id % 7) x", "double(id % 5) y")
+    tasks = SL.label_groups(points, 2, 2, 10, 42).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 3
