@@ -219,3 +219,36 @@ def test_small_slices_are_spread_over_tasks(spark):
     points = spark.range(640).selectExpr("id % 32 gid", "id pid", "double(id % 7) x", "double(id % 5) y")
     tasks = SL.label_groups(points, 2, 2, 10, 42).select(F.spark_partition_id()).distinct()
     assert tasks.count() > 3
+
+
+def test_many_points_are_fitted_in_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    X = np.vstack([planted(rng, rng.uniform(-60, 60, (9, 2)), 700, 4.0), rng.uniform(-60, 60, (1_500, 2))])
+    prepared = KM.prepare_points(frame(spark, X), "lon", "lat", "pid")
+    monkeypatch.setattr(KM, "DIRECT_POINTS", 1_000)
+    monkeypatch.setattr(KM, "LAST_POINTS", 50)
+    monkeypatch.setattr(KM, "NARROWED", 1)
+    seen = []
+    one_pass = KM._lloyd_pass
+
+    def counted(points, models):
+        sums = one_pass(points, models)
+        seen.append(sum(int(n.sum()) for _, _, n, _ in sums.values()) / len(models))
+        return sums
+
+    monkeypatch.setattr(KM, "_lloyd_pass", counted)
+    monkeypatch.setattr(KM, "_seed_chains", lambda points, chains, *_: {} if not chains else pytest.fail("seeded over all points"))
+    res = KM.fit(prepared, [5, 12], restarts=10, max_iter=100, seed=60)
+    assert seen.count(len(X)) < 20 and min(seen) < len(X)
+    labels = res.labels().toPandas().sort_values("pid")
+    for k in (5, 12):
+        check_laws(X, res.centres[0, k], labels[labels["k"] == k]["cluster"].to_numpy())
+        assert res.sse[0, k] <= 1.02 * best_of(X, k, 10, seed=1)
+
+
+def test_points_at_few_places_are_seeded_one_by_one(spark, monkeypatch):
+    # Nearly all points share a place, so the quantiles do not tell the others apart.
+    X = np.vstack([np.zeros((2_000, 2)), [[1.0, 1.0], [2.0, 2.0], [3.0, 3.0], [4.0, 4.0], [5.0, 5.0]]])
+    monkeypatch.setattr(KM, "DIRECT_POINTS", 1_000)
+    res = KM.fit(KM.prepare_points(frame(spark, X), "lon", "lat", "pid"), [6], restarts=2, max_iter=20, seed=60)
+    assert res.sse[0, 6] == 0
