@@ -252,3 +252,17 @@ def test_points_at_few_places_are_seeded_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(KM, "DIRECT_POINTS", 1_000)
     res = KM.fit(KM.prepare_points(frame(spark, X), "lon", "lat", "pid"), [6], restarts=2, max_iter=20, seed=60)
     assert res.sse[0, 6] == 0
+
+
+def test_restarts_of_large_slices_do_not_visit_every_point(monkeypatch):
+    rng = np.random.default_rng(6)
+    X = planted(rng, rng.uniform(-60, 60, (9, 2)), 1_500, 4.0)
+    models = []
+    moved = SL._moved
+    monkeypatch.setattr(SL, "_moved", lambda x, centres: (models.append(len(centres)), moved(x, centres))[1])
+    fits = SL.fit_group(X, [3, 7], restarts=10, max_iter=100, seed=42)
+    assert models.count(10) == 2  # all restarts are scored once for each k
+    for k, (labels, sse) in fits.items():
+        centres = np.array([X[labels == j].mean(0) for j in range(k)])
+        check_laws(X, centres, labels)
+        assert sse <= 1.02 * best_of(X, k, 10, seed=1)
